@@ -1,0 +1,31 @@
+"""Where jobs put the tables they write when the caller names no path.
+
+On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
+Only a local-mode session without that setting gets a fresh temporary folder
+of its own, which then also becomes its checkpoint folder.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The shared scratch folder of this session."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job's outputs")
+    root = tempfile.mkdtemp(prefix="velodock-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
+
+
+def new_run_dir(spark: SparkSession, name: str) -> str:
+    """A folder path no earlier run used, under the scratch root."""
+    return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
