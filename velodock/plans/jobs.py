@@ -115,7 +115,7 @@ def _written_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Replace the table ``name`` in a fresh scratch folder and read it back."""
     part, cluster = ma.MART_LAYOUT[name]
     path = new_run_dir(spark, name)
-    sk.write_mart(df, path, part, cluster)
+    sk.replace_table(df, path, part, cluster)
     return spark.read.parquet(path).select(*df.columns)
 
 

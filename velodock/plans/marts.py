@@ -27,7 +27,7 @@ from velodock.operators.staging import staged_snapshots
 from velodock.operators.status import station_status
 from velodock.operators.velocity import station_velocity
 from velodock.operators.zones import zoned_stations
-from velodock.sources.sinks import write_mart
+from velodock.sources.sinks import replace_table
 
 TS = "ingested_at_utc"
 
@@ -108,8 +108,8 @@ def mart_build(spark: SparkSession, snapshots: DataFrame, out_dir: str, cfg: Pip
     def store(name: str, df: DataFrame) -> DataFrame:
         part, cluster = MART_LAYOUT[name]
         path = f"{out_dir}/{name}"
-        per_part = write_mart(df, path, part, cluster)
-        counts.append((name, int(per_part.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])))
+        rows, _ = replace_table(df, path, part, cluster)
+        counts.append((name, rows))
         written[name] = spark.read.parquet(path).select(*df.columns)
         return written[name]
 

@@ -93,19 +93,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_mart(
+def replace_table(
     df: DataFrame,
     path: str,
     partition_by: str | Column | None = None,
     cluster_by: Sequence[str] = (),
     partition_name: str = DAY_PARTITION,
-) -> DataFrame:
-    """Replace the table at ``path`` with ``df``, partitioned and clustered.
+) -> tuple[int, str]:
+    """Replace the table at ``path`` with ``df``; return (rows, partition column).
 
     ``partition_by`` defaults to the UTC day of ``ingested_at_utc``; a
-    column name partitions by that column.  An empty input leaves an empty
-    table with the input's schema.  Returns rows per partition value, read
-    back from the new table.
+    column name partitions by that column.  The row count is observed during
+    the write itself.  An empty input leaves an empty table with the input's
+    schema.
     """
     if partition_by is None:
         part = utc_day(TS)
@@ -114,18 +114,32 @@ def write_mart(
     else:
         part = partition_by
     laid = df.withColumn(partition_name, part)
-    seen = Observation("mart")
-    laid = laid.observe(seen, F.count(F.lit(1)).alias("rows"))
-    laid.sortWithinPartitions(partition_name, *cluster_by).write.mode("overwrite").partitionBy(partition_name).parquet(
-        path
-    )
-    spark = df.sparkSession
-    if int(seen.get["rows"]) == 0:
-        spark.createDataFrame([], laid.schema).write.mode("overwrite").parquet(path)
-    back = spark.read.parquet(path)
-    return back.groupBy(F.col(partition_name).cast("string").alias("partition_value")).agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    seen = Observation("table")
+    observed = laid.observe(seen, F.count(F.lit(1)).alias("rows"))
+    observed.sortWithinPartitions(partition_name, *cluster_by).write.mode("overwrite").partitionBy(
+        partition_name
+    ).parquet(path)
+    rows = int(seen.get["rows"])
+    if rows == 0:
+        df.sparkSession.createDataFrame([], laid.schema).write.mode("overwrite").parquet(path)
+    return rows, partition_name
+
+
+def write_mart(
+    df: DataFrame,
+    path: str,
+    partition_by: str | Column | None = None,
+    cluster_by: Sequence[str] = (),
+    partition_name: str = DAY_PARTITION,
+) -> DataFrame:
+    """Fully rebuild the table at ``path`` with its partition and cluster layout.
+
+    Afterwards the table holds exactly ``df``'s rows, never older ones.
+    Returns rows per partition value (as text), read back from the new table.
+    """
+    _, name = replace_table(df, path, partition_by, cluster_by, partition_name)
+    back = df.sparkSession.read.parquet(path)
+    return back.groupBy(F.col(name).cast("string").alias("partition_value")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def read_mart(spark: SparkSession, path: str, like: DataFrame, partition_name: str = DAY_PARTITION) -> DataFrame:
