@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -32,6 +33,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day).isoformat()
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):
