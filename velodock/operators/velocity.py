@@ -11,13 +11,29 @@ from velodock.schemas import VELOCITY_COLUMNS
 
 TS = "ingested_at_utc"
 BIKES, DOCKS = "num_bikes_available", "num_docks_available"
+# Order of a station's rows within one poll: bikes, docks, then the other
+# carried values, so that the order is total and reruns agree.
+IN_POLL_ORDER = [
+    BIKES,
+    DOCKS,
+    "availability_pct",
+    "dock_pct",
+    "total_operational_capacity",
+    "is_critically_low_bikes",
+    "is_critically_low_docks",
+    "is_stale_reading",
+    "short_name",
+    "name",
+    "lat",
+    "lon",
+]
 
 
 def prior_snapshot(staged: DataFrame) -> DataFrame:
     """Attach each row's previous row of the same station.
 
-    A station's rows are ordered by poll time, and rows of one poll by bikes
-    then docks.  The previous row gives ``prior_bikes_available``,
+    A station's rows are ordered by poll time, and rows of one poll by bikes,
+    docks and then the other carried values (``IN_POLL_ORDER``).  The previous row gives ``prior_bikes_available``,
     ``prior_docks_available`` and ``prior_ingested_at_utc``; the gap is in
     whole minutes.  A station's first row has no prior.
 
@@ -31,7 +47,9 @@ def prior_snapshot(staged: DataFrame) -> DataFrame:
        whatever the number of rows per poll) gives the previous poll's last
        row to the first row of the next poll.
     """
-    in_poll = Window.partitionBy("station_id", TS).orderBy(F.col(BIKES), F.col(DOCKS))
+    in_poll = Window.partitionBy("station_id", TS).orderBy(
+        *[F.col(c).asc_nulls_first() for c in IN_POLL_ORDER if c in staged.columns]
+    )
     ranked = (
         staged.withColumn("_pos", F.row_number().over(in_poll))
         .withColumn("_prev_b", F.lag(BIKES).over(in_poll))

@@ -33,7 +33,12 @@ prior AS (
            lag(num_docks_available) OVER w AS prior_docks_available,
            lag(ingested_at_utc) OVER w AS prior_ingested_at_utc
     FROM staged s
-    WINDOW w AS (PARTITION BY station_id ORDER BY ingested_at_utc, num_bikes_available, num_docks_available)
+    WINDOW w AS (PARTITION BY station_id
+                 ORDER BY ingested_at_utc, num_bikes_available NULLS FIRST, num_docks_available NULLS FIRST,
+                          availability_pct NULLS FIRST, dock_pct NULLS FIRST, total_operational_capacity NULLS FIRST,
+                          is_critically_low_bikes NULLS FIRST, is_critically_low_docks NULLS FIRST,
+                          is_stale_reading NULLS FIRST, short_name NULLS FIRST, name NULLS FIRST,
+                          lat NULLS FIRST, lon NULLS FIRST)
 ),
 prior_gap AS (
     SELECT *,
