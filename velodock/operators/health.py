@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velodock.functions import clamp, round_half_away
+from velodock.workspace import materialize
 
 TS = "ingested_at_utc"
 ZONE_KEYS = ["neighborhood_cluster", TS, "ingested_at_cdmx", "snapshot_date", "time_period", "hour_of_day"]
@@ -210,8 +211,12 @@ def flag_latest(df: DataFrame) -> DataFrame:
 
 def zone_health(zoned: DataFrame) -> DataFrame:
     """The zone health table: counts, availability, flow, score, trucks,
-    latest flag and system availability, per zone and poll."""
-    z = _zone_aggregate(zoned)
+    latest flag and system availability, per zone and poll.
+
+    The per-zone aggregate (zones times polls rows) is materialised once, as
+    the latest flag and the per-poll window both read it.
+    """
+    z = materialize(_zone_aggregate(zoned))
     z = z.withColumn(
         "cluster_health_score",
         health_score(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from velodock.config import PipelineConfig
 from velodock.operators.health import flag_latest, weighted_ratio
 from velodock.functions import round_half_away
+from velodock.workspace import materialize
 
 TS = "ingested_at_utc"
 TOTALS_COLUMNS = [
@@ -109,8 +110,10 @@ def system_kpis(zoned: DataFrame, uptime: DataFrame, cfg: PipelineConfig | None
     """The KPI table: totals, day-ago comparison, uptime and latest flag per poll.
 
     ``uptime`` is the one-row result of the ingestion uptime; it is broadcast.
+    The per-poll totals (one row per poll) are materialised once, since the
+    comparison, the join and the latest flag all read them.
     """
-    totals = system_totals(zoned)
+    totals = materialize(system_totals(zoned))
     compared = day_ago_comparison(totals, cfg)
     out = totals.join(compared, TS, "left").crossJoin(
         F.broadcast(uptime.select(F.col("pipeline_uptime_24h").cast("double").alias("pipeline_uptime_24h")))

@@ -32,7 +32,7 @@ from velodock.operators import zones as zo
 from velodock.operators.status import station_status as status_of
 from velodock.plans import ingest as ing
 from velodock.plans import marts as ma
-from velodock.plans.workspace import new_run_dir
+from velodock.workspace import new_run_dir
 from velodock.sources import feeds as fe
 from velodock.sources import history as hi
 from velodock.sources import sinks as sk

@@ -1,4 +1,5 @@
-"""Where jobs put the tables they write when the caller names no path.
+"""Shared scratch space: where jobs put what they write when the caller names
+no path, and where small intermediate results are checkpointed.
 
 On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
 Only a local-mode session without that setting gets a fresh temporary folder
@@ -10,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -29,3 +30,15 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path no earlier run used, under the scratch root."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For small aggregates referenced several times downstream: without it,
+    every reference would recompute the window and shuffles behind them.
+    The checkpoint lives in the shared checkpoint folder, so it survives the
+    loss of an executor.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
