@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velodock.config import PipelineConfig
@@ -16,8 +16,7 @@ from velodock.functions import (
     local_wall_clock,
     whole_minutes_between,
 )
-from velodock.operators.snapshots import active_stations
-from velodock.schemas import STAGED_COLUMNS
+from velodock.schemas import SNAPSHOT_COLUMNS, STAGED_EXTRA
 
 TS = "ingested_at_utc"
 # Name of the UTC-day partition column of stored tables.
@@ -37,32 +36,42 @@ def scan_lookback(snapshots: DataFrame, as_of: datetime, days: int = 2) -> DataF
     return out.filter(F.col(TS).between(F.lit(start), F.lit(as_of)))
 
 
-def local_time_grain(df: DataFrame, tz: str = "America/Mexico_City") -> DataFrame:
+def time_grain_columns(tz: str = "America/Mexico_City") -> dict[str, Column]:
     """Local wall clock, hour, weekday (Sunday = 1) and local date text."""
     day = local_date(TS, tz)
-    return (
-        df.withColumn("ingested_at_cdmx", local_wall_clock(TS, tz))
-        .withColumn("hour_of_day", local_hour(TS, tz))
-        .withColumn("day_of_week", F.dayofweek(day))
-        .withColumn("snapshot_date", day.cast("string"))
-    )
+    return {
+        "ingested_at_cdmx": local_wall_clock(TS, tz),
+        "hour_of_day": local_hour(TS, tz),
+        "day_of_week": F.dayofweek(day),
+        "snapshot_date": day.cast("string"),
+    }
+
+
+def period_of(hour: Column) -> Column:
+    """Morning rush 7-9, evening rush 18-20, else off peak."""
+    return F.when(hour.between(7, 9), "morning_rush").when(hour.between(18, 20), "evening_rush").otherwise("off_peak")
+
+
+def is_stale(minutes: int = 15) -> Column:
+    """The station report is more than ``minutes`` whole minutes older than the poll."""
+    return whole_minutes_between("station_last_reported_utc", TS) > minutes
+
+
+def local_time_grain(df: DataFrame, tz: str = "America/Mexico_City") -> DataFrame:
+    """Local wall clock, hour, weekday (Sunday = 1) and local date text."""
+    return df.withColumns(time_grain_columns(tz))
 
 
 def rush_period(df: DataFrame, tz: str = "America/Mexico_City") -> DataFrame:
-    """``time_period``: morning rush 7-9, evening rush 18-20, else off peak."""
-    if "hour_of_day" not in df.columns:
-        df = df.withColumn("hour_of_day", local_hour(TS, tz))
-    h = F.col("hour_of_day")
-    return df.withColumn(
-        "time_period",
-        F.when(h.between(7, 9), "morning_rush").when(h.between(18, 20), "evening_rush").otherwise("off_peak"),
-    )
+    """``hour_of_day`` and ``time_period``: morning rush 7-9, evening rush
+    18-20, else off peak."""
+    hour = local_hour(TS, tz)
+    return df.withColumns({"hour_of_day": hour, "time_period": period_of(hour)})
 
 
 def stale_readings(df: DataFrame, minutes: int = 15) -> DataFrame:
     """Flag rows whose station report is more than ``minutes`` whole minutes old."""
-    age = whole_minutes_between("station_last_reported_utc", TS)
-    return df.withColumn("is_stale_reading", age > minutes)
+    return df.withColumn("is_stale_reading", is_stale(minutes))
 
 
 def in_closed_window(tz: str, closed_from_s: int, closed_until_s: int):
@@ -91,6 +100,15 @@ def staged_snapshots(snapshots: DataFrame, cfg: PipelineConfig) -> DataFrame:
     """Recent history of active stations in service hours, with time grain,
     rush period and stale-reading flag.  Stale rows are flagged, not dropped."""
     recent = scan_lookback(snapshots, cfg.as_of_utc, cfg.lookback_days)
-    kept = service_hours(active_stations(recent), cfg.timezone, cfg.closed_from_s, cfg.closed_until_s)
-    out = stale_readings(rush_period(local_time_grain(kept, cfg.timezone), cfg.timezone), cfg.stale_minutes)
-    return out.select(*STAGED_COLUMNS)
+    kept = recent.filter(
+        F.col("is_installed")
+        & F.col("is_renting")
+        & ~in_closed_window(cfg.timezone, cfg.closed_from_s, cfg.closed_until_s)
+    )
+    grain = time_grain_columns(cfg.timezone)
+    extra = {
+        **grain,
+        "time_period": period_of(grain["hour_of_day"]),
+        "is_stale_reading": is_stale(cfg.stale_minutes),
+    }
+    return kept.select(*SNAPSHOT_COLUMNS, *[extra[c].alias(c) for c in STAGED_EXTRA])

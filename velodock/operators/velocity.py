@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velodock.config import PipelineConfig
@@ -50,11 +50,13 @@ def prior_snapshot(staged: DataFrame) -> DataFrame:
     in_poll = Window.partitionBy("station_id", TS).orderBy(
         *[F.col(c).asc_nulls_first() for c in IN_POLL_ORDER if c in staged.columns]
     )
-    ranked = (
-        staged.withColumn("_pos", F.row_number().over(in_poll))
-        .withColumn("_prev_b", F.lag(BIKES).over(in_poll))
-        .withColumn("_prev_d", F.lag(DOCKS).over(in_poll))
-        .withColumn("_is_last", F.lead(F.lit(True)).over(in_poll).isNull())
+    ranked = staged.withColumns(
+        {
+            "_pos": F.row_number().over(in_poll),
+            "_prev_b": F.lag(BIKES).over(in_poll),
+            "_prev_d": F.lag(DOCKS).over(in_poll),
+            "_is_last": F.lead(F.lit(True)).over(in_poll).isNull(),
+        }
     )
     by_station = Window.partitionBy("station_id").orderBy(TS)
     poll_keys = (
@@ -80,20 +82,34 @@ def prior_snapshot(staged: DataFrame) -> DataFrame:
     )
 
 
+def bike_rate(max_gap_minutes: int = 30) -> Column:
+    return per_minute_rate(BIKES, "prior_bikes_available", "minutes_since_prior_snapshot", max_gap_minutes)
+
+
+def dock_rate(max_gap_minutes: int = 30) -> Column:
+    return per_minute_rate(DOCKS, "prior_docks_available", "minutes_since_prior_snapshot", max_gap_minutes)
+
+
+def band_of(v: Column) -> Column:
+    """Band of a bike velocity: drains, stable or refilling."""
+    return (
+        F.when(v.isNull(), "unknown")
+        .when(v <= -0.5, "critical_drain")
+        .when(v <= -0.2, "moderate_drain")
+        .when(v <= -0.05, "slow_drain")
+        .when(v < 0.05, "stable")
+        .otherwise("refilling")
+    )
+
+
 def depletion_velocity(prior: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     """Bikes gained (positive) or lost (negative) per minute since the prior."""
-    return prior.withColumn(
-        "depletion_velocity_per_min",
-        per_minute_rate(BIKES, "prior_bikes_available", "minutes_since_prior_snapshot", max_gap_minutes),
-    )
+    return prior.withColumn("depletion_velocity_per_min", bike_rate(max_gap_minutes))
 
 
 def dock_fill_velocity(prior: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     """Free docks gained or lost per minute; negative means docks filling up."""
-    return prior.withColumn(
-        "dock_fill_velocity_per_min",
-        per_minute_rate(DOCKS, "prior_docks_available", "minutes_since_prior_snapshot", max_gap_minutes),
-    )
+    return prior.withColumn("dock_fill_velocity_per_min", dock_rate(max_gap_minutes))
 
 
 def minutes_to_empty(df: DataFrame) -> DataFrame:
@@ -103,21 +119,18 @@ def minutes_to_empty(df: DataFrame) -> DataFrame:
 
 def velocity_status(df: DataFrame) -> DataFrame:
     """Band of the bike velocity: drains, stable or refilling."""
-    v = F.col("depletion_velocity_per_min")
-    return df.withColumn(
-        "velocity_status",
-        F.when(v.isNull(), "unknown")
-        .when(v <= -0.5, "critical_drain")
-        .when(v <= -0.2, "moderate_drain")
-        .when(v <= -0.05, "slow_drain")
-        .when(v < 0.05, "stable")
-        .otherwise("refilling"),
-    )
+    return df.withColumn("velocity_status", band_of(F.col("depletion_velocity_per_min")))
 
 
 def station_velocity(staged: DataFrame, cfg: PipelineConfig | None = None) -> DataFrame:
-    """Staged rows with their prior poll, velocities, time to empty and band."""
+    """Staged rows with their prior poll, velocities, time to empty and band,
+    in one projection over the prior rows."""
     gap = (cfg or PipelineConfig()).max_velocity_gap_minutes
-    out = prior_snapshot(staged)
-    out = dock_fill_velocity(depletion_velocity(out, gap), gap)
-    return velocity_status(minutes_to_empty(out)).select(*VELOCITY_COLUMNS)
+    v = bike_rate(gap)
+    flow = {
+        "depletion_velocity_per_min": v,
+        "dock_fill_velocity_per_min": dock_rate(gap),
+        "est_minutes_to_empty": minutes_until_empty(F.col(BIKES), v),
+        "velocity_status": band_of(v),
+    }
+    return prior_snapshot(staged).select(*[flow[c].alias(c) if c in flow else F.col(c) for c in VELOCITY_COLUMNS])

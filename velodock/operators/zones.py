@@ -27,14 +27,22 @@ def assign_zone(df: DataFrame, zones: tuple[Zone, ...] = DEFAULT_ZONES, other: s
     return df.withColumn("neighborhood_cluster", zone_of(F.col("lat"), F.col("lon"), zones, other))
 
 
-def station_role(df: DataFrame) -> DataFrame:
+def role_of(v: Column) -> Column:
     """``source`` when draining at least 0.1 bikes/min, ``sink`` when filling
     as fast, else ``neutral`` (unknown velocity included)."""
-    v = F.col("depletion_velocity_per_min")
-    return df.withColumn("station_role", F.when(v <= -0.1, "source").when(v >= 0.1, "sink").otherwise("neutral"))
+    return F.when(v <= -0.1, "source").when(v >= 0.1, "sink").otherwise("neutral")
+
+
+def station_role(df: DataFrame) -> DataFrame:
+    """Label each row ``source``, ``sink`` or ``neutral`` by its bike velocity."""
+    return df.withColumn("station_role", role_of(F.col("depletion_velocity_per_min")))
 
 
 def zoned_stations(velocity: DataFrame, cfg: PipelineConfig | None = None) -> DataFrame:
     """Velocity rows with their zone and flow role."""
     cfg = cfg or PipelineConfig()
-    return station_role(assign_zone(velocity, cfg.zones, cfg.other_zone)).select(*ZONED_COLUMNS)
+    return velocity.select(
+        *[c for c in ZONED_COLUMNS if c not in ("neighborhood_cluster", "station_role")],
+        zone_of(F.col("lat"), F.col("lon"), cfg.zones, cfg.other_zone).alias("neighborhood_cluster"),
+        role_of(F.col("depletion_velocity_per_min")).alias("station_role"),
+    )

@@ -93,10 +93,7 @@ def _zoned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = _staged(spark, tables_dir)
-    cfg = build_config(spark)
-    zoned = zo.zoned_stations(ve.station_velocity(staged, cfg), cfg)
-    return al.latest_poll(zoned, ma.latest_poll_time(staged))
+    return ma.latest_zoned_rows(_staged(spark, tables_dir), build_config(spark))
 
 
 def _marts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

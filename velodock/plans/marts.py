@@ -66,6 +66,27 @@ def latest_poll_time(staged: DataFrame) -> DataFrame:
     return staged.agg(F.max(TS).alias("_latest"))
 
 
+def latest_zoned_rows(staged: DataFrame, cfg: PipelineConfig) -> DataFrame:
+    """Zoned rows of the system's latest poll, computed from a pruned input.
+
+    Only two polls per station matter for them: the latest poll itself and
+    the station's newest staged poll before it, which holds the prior of the
+    latest poll's first row.  The station window then runs on those rows
+    instead of the whole lookback; the result equals ``latest_poll`` of the
+    full ``zoned_stations``.  The latest poll time is one scalar, so it
+    becomes a literal filter that reaches the Parquet scan.
+    """
+    latest = staged.agg(F.max(TS)).first()[0]
+    if latest is None:
+        return zoned_stations(station_velocity(staged.limit(0), cfg), cfg)
+    at_latest = staged.filter(F.col(TS) == F.lit(latest)).select("station_id", TS).distinct()
+    before = staged.filter(F.col(TS) < F.lit(latest)).groupBy("station_id").agg(F.max(TS).alias(TS))
+    keys = at_latest.unionByName(before.join(at_latest.select("station_id"), "station_id", "left_semi"))
+    pruned = staged.join(keys, ["station_id", TS], "left_semi")
+    zoned = zoned_stations(station_velocity(pruned, cfg), cfg)
+    return zoned.filter(F.col(TS) == F.lit(latest))
+
+
 def latest_station_state(zoned: DataFrame, latest_ts: DataFrame | None = None) -> DataFrame:
     """Every station row of the system's latest poll with its display status."""
     return station_status(latest_poll(zoned, latest_ts))
