@@ -36,16 +36,17 @@ def _render(text: str, fragments: dict[str, str], as_of: str, lookback_days: int
     return text.replace("${as_of}", as_of).replace("${lookback_us}", str(lookback_days * 86_400_000_000))
 
 
+def _fragments() -> dict[str, str]:
+    return {p.name[: -len(".cte.sql")]: p.read_text() for p in sorted(_ROOT.rglob("*.cte.sql"))}
+
+
+def render_sql(text: str) -> str:
+    """Expand shared CTEs, rounding and instants in one SQL text."""
+    which = "incidents" if text.startswith("-- as_of: incidents") else "build"
+    return _render(text, _fragments(), _instants()[which])
+
+
 def oracle_queries() -> dict[str, str]:
     """Every query's oracle SQL, keyed by query name."""
-    files = sorted(p for p in _ROOT.rglob("*.sql"))
-    fragments = {p.name[: -len(".cte.sql")]: p.read_text() for p in files if p.name.endswith(".cte.sql")}
-    instants = _instants()
-    out = {}
-    for p in files:
-        if p.name.endswith(".cte.sql"):
-            continue
-        text = p.read_text()
-        which = "incidents" if text.startswith("-- as_of: incidents") else "build"
-        out[p.stem] = _render(text, fragments, instants[which])
-    return out
+    files = sorted(p for p in _ROOT.rglob("*.sql") if not p.name.endswith(".cte.sql"))
+    return {p.stem: render_sql(p.read_text()) for p in files}
