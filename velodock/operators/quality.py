@@ -170,16 +170,7 @@ def check_accepted_values(tables: Tables) -> DataFrame:
 
 def check_velocity_sign(velocity: DataFrame) -> DataFrame:
     """Velocity rows whose sign contradicts the change in bikes."""
-    v, m = F.col("depletion_velocity_per_min"), F.col("minutes_since_prior_snapshot")
-    now, prior = F.col("num_bikes_available"), F.col("prior_bikes_available")
-    bad = (
-        prior.isNotNull()
-        & v.isNotNull()
-        & m.isNotNull()
-        & m.between(1, 30)
-        & (((v < -0.001) & (now > prior)) | ((v > 0.001) & (now < prior)))
-    )
-    return velocity.filter(bad).select(
+    return velocity.filter(_velocity_sign_failure()).select(
         "station_id",
         TS,
         "prior_ingested_at_utc",
@@ -192,24 +183,18 @@ def check_velocity_sign(velocity: DataFrame) -> DataFrame:
 
 def check_orphan_alerts(alerts: DataFrame, velocity: DataFrame) -> DataFrame:
     """Alerts with no velocity row for their station and poll."""
-    keys = velocity.select("station_id", TS)
+    keys = velocity.select("station_id", TS).distinct()
     return alerts.join(keys, ["station_id", TS], "left_anti").select(*ALERT_CHECK_COLUMNS)
 
 
 def check_empty_priority(alerts: DataFrame) -> DataFrame:
     """Shortage at zero bikes or overflow at zero docks scored below 1."""
-    t = F.col("alert_type")
-    empty = ((t == "BIKE_SHORTAGE") & (F.col("num_bikes_available") == 0)) | (
-        (t == "DOCK_OVERFLOW") & (F.col("num_docks_available") == 0)
-    )
-    return alerts.filter(empty & (F.col("dispatch_priority_score") < 1)).select(*ALERT_CHECK_COLUMNS)
+    return alerts.filter(_empty_priority_failure()).select(*ALERT_CHECK_COLUMNS)
 
 
 def check_duplicate_empty_alerts(alerts: DataFrame) -> DataFrame:
     """Drain or imminent-empty alerts at stations that already have no bikes."""
-    return alerts.filter(
-        F.col("alert_type").isin("CRITICAL_DRAIN", "IMMINENT_EMPTY") & (F.col("num_bikes_available") == 0)
-    ).select(*ALERT_CHECK_COLUMNS)
+    return alerts.filter(_duplicate_empty_failure()).select(*ALERT_CHECK_COLUMNS)
 
 
 def source_freshness(snapshots: DataFrame, cfg: PipelineConfig) -> DataFrame:
@@ -227,38 +212,70 @@ def source_freshness(snapshots: DataFrame, cfg: PipelineConfig) -> DataFrame:
     )
 
 
+def _velocity_sign_failure() -> Column:
+    v, m = F.col("depletion_velocity_per_min"), F.col("minutes_since_prior_snapshot")
+    now, prior = F.col("num_bikes_available"), F.col("prior_bikes_available")
+    return (
+        prior.isNotNull()
+        & v.isNotNull()
+        & m.isNotNull()
+        & m.between(1, 30)
+        & (((v < -0.001) & (now > prior)) | ((v > 0.001) & (now < prior)))
+    )
+
+
+def _empty_priority_failure() -> Column:
+    t = F.col("alert_type")
+    empty = ((t == "BIKE_SHORTAGE") & (F.col("num_bikes_available") == 0)) | (
+        (t == "DOCK_OVERFLOW") & (F.col("num_docks_available") == 0)
+    )
+    return empty & (F.col("dispatch_priority_score") < 1)
+
+
+def _duplicate_empty_failure() -> Column:
+    return F.col("alert_type").isin("CRITICAL_DRAIN", "IMMINENT_EMPTY") & (F.col("num_bikes_available") == 0)
+
+
 def mart_tests(tables: Tables) -> DataFrame:
-    """Every declared test and assertion: test_name, failing_rows, status (45 rows)."""
+    """Every declared test and assertion: test_name, failing_rows, status (45 rows).
 
-    def named(prefix: str, df: DataFrame) -> DataFrame:
-        return df.select(
-            F.concat(F.lit(prefix), F.col("table_name"), F.lit("."), F.col("column_name")).alias("test_name"),
-            F.col("failing_rows").cast("long").alias("failing_rows"),
-        )
+    All tests of one table are folded into one aggregate over it, so each
+    table is read once; only the uniqueness tests (a grouping) and the
+    orphan check (an anti-join) need passes of their own.  For accepted
+    values the count is the number of distinct disallowed values, as
+    ``check_accepted_values`` lists them.
+    """
+    per_table: dict[str, list[tuple[str, Column]]] = {}
 
-    counts = [named("not_null:", check_not_null(tables)), named("range:", check_range(tables))]
-    # Output-row counts, with a zero row for tests that found nothing.
-    for prefix, tests, check in (
-        ("unique:", [(t, c) for t, c in UNIQUE_TESTS], check_unique),
-        ("accepted_values:", [(t, c) for t, c, _ in ACCEPTED_VALUES_TESTS], check_accepted_values),
-    ):
-        declared = tables["rebalancing_alerts"].sparkSession.createDataFrame(
-            [(f"{prefix}{t}.{c}",) for t, c in tests], "test_name string"
-        )
-        found = named(prefix, check(tables).select("table_name", "column_name", F.lit(1).alias("failing_rows")))
-        found = found.groupBy("test_name").agg(F.sum("failing_rows").alias("failing_rows"))
-        counts.append(
-            declared.join(found, "test_name", "left").select(
-                "test_name", F.coalesce(F.col("failing_rows"), F.lit(0)).cast("long").alias("failing_rows")
-            )
-        )
-    alerts, velocity = tables["rebalancing_alerts"], tables["station_velocity"]
-    for name, df in (
-        ("check_velocity_sign", check_velocity_sign(velocity)),
-        ("check_orphan_alerts", check_orphan_alerts(alerts, velocity)),
-        ("check_empty_priority", check_empty_priority(alerts)),
-        ("check_duplicate_empty_alerts", check_duplicate_empty_alerts(alerts)),
-    ):
-        counts.append(df.agg(F.count(F.lit(1)).alias("failing_rows")).select(F.lit(name).alias("test_name"), "failing_rows"))
-    out = reduce(DataFrame.unionByName, counts)
+    def add(table: str, name: str, agg: Column) -> None:
+        per_table.setdefault(table, []).append((name, agg))
+
+    for table, column, where in NOT_NULL_TESTS:
+        failing = F.col(column).isNull() & (F.expr(where) if where else F.lit(True))
+        add(table, f"not_null:{table}.{column}", F.count_if(failing))
+    for table, column in RANGE_TESTS:
+        add(table, f"range:{table}.{column}", F.count_if((F.col(column) < 0) | (F.col(column) > 1)))
+    for table, column, allowed in ACCEPTED_VALUES_TESTS:
+        c = F.col(column)
+        add(table, f"accepted_values:{table}.{column}", F.count_distinct(F.when(c.isNotNull() & ~c.isin(*allowed), c)))
+    add("station_velocity", "check_velocity_sign", F.count_if(_velocity_sign_failure()))
+    add("rebalancing_alerts", "check_empty_priority", F.count_if(_empty_priority_failure()))
+    add("rebalancing_alerts", "check_duplicate_empty_alerts", F.count_if(_duplicate_empty_failure()))
+
+    parts = []
+    for table, tests in per_table.items():
+        agg = tables[table].agg(*[a.cast("long").alias(f"_t{i}") for i, (_, a) in enumerate(tests)])
+        pairs = [F.struct(F.lit(n).alias("test_name"), F.col(f"_t{i}").alias("failing_rows")) for i, (n, _) in enumerate(tests)]
+        parts.append(agg.select(F.inline(F.array(*pairs))))
+    for table, column in UNIQUE_TESTS:
+        c = F.col(column)
+        dups = tables[table].filter(c.isNotNull()).groupBy(c).count().filter(F.col("count") > 1)
+        parts.append(dups.agg(F.count(F.lit(1)).alias("failing_rows")).select(
+            F.lit(f"unique:{table}.{column}").alias("test_name"), "failing_rows"
+        ))
+    orphans = check_orphan_alerts(tables["rebalancing_alerts"], tables["station_velocity"])
+    parts.append(orphans.agg(F.count(F.lit(1)).alias("failing_rows")).select(
+        F.lit("check_orphan_alerts").alias("test_name"), "failing_rows"
+    ))
+    out = reduce(DataFrame.unionByName, parts)
     return out.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("fail"))
