@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -169,3 +170,57 @@ def test_system_availability_is_capacity_weighted(spark):
     )
     got = {r["neighborhood_cluster"]: r["system_availability_pct"] for r in he.system_availability(zones).collect()}
     assert got == {"A": 0.1727, "B": 0.1727}
+
+
+def _r4(x):
+    # Four places, halves away from zero, as the operators round.
+    if x is None:
+        return None
+    return math.copysign(math.floor(abs(x) * 10_000 + 0.5 + 1e-7) / 10_000, x) + 0.0
+
+
+def test_flow_history_and_daily_zone_health_equal_a_plain_recount(spark):
+    t0 = _local(12, 0)
+    bikes = {"hub": [10, 4, 4, 12, 1], "quiet": [7], "late": [9, 8]}
+    rows = []
+    for sid, series in bikes.items():
+        for i, b in enumerate(series):
+            t = t0 + timedelta(minutes=15 * i + (600 if sid == "late" else 0))
+            rows.append(snapshot(station_id=sid, ingested_at_utc=t, num_bikes_available=b, num_docks_available=20 - b))
+    # A poll listed twice for the hub, and one row of a NULL-position station.
+    rows.append(snapshot(station_id="hub", ingested_at_utc=t0 + timedelta(minutes=30), num_bikes_available=4, num_docks_available=16))
+    rows.append(snapshot(station_id="nowhere", ingested_at_utc=t0, lat=None, lon=None))
+    zoned, _ = _zoned(spark, rows, t0 + timedelta(hours=11))
+    seen = zoned.collect()
+
+    expected = {}
+    for r in seen:
+        expected.setdefault((r["station_id"], r["hour_of_day"]), []).append(r)
+    got = {(r["station_id"], r["hour_of_day"]): r for r in ve.station_flow_history(zoned).collect()}
+    assert set(got) == set(expected)
+    for key, group in expected.items():
+        v = [r["depletion_velocity_per_min"] for r in group if r["depletion_velocity_per_min"] is not None]
+        d = [r["dock_fill_velocity_per_min"] for r in group if r["dock_fill_velocity_per_min"] is not None]
+        g = got[key]
+        assert (g["polls"], g["measured_polls"]) == (len(group), len(v))
+        assert g["avg_depletion_velocity"] == (_r4(sum(v) / len(v)) if v else None)
+        assert g["avg_dock_fill_velocity"] == (_r4(sum(d) / len(d)) if d else None)
+        assert g["draining_share"] == (_r4(sum(x <= -0.05 for x in v) / len(v)) if v else None)
+        assert g["critical_drain_polls"] == sum(x <= -0.5 for x in v)
+    assert got[("quiet", 12)]["measured_polls"] == 0 and got[("quiet", 12)]["draining_share"] is None
+
+    per_poll = he.zone_health(zoned).collect()
+    days = {}
+    for r in per_poll:
+        days.setdefault((r["neighborhood_cluster"], r["snapshot_date"]), []).append(r)
+    got = {(r["neighborhood_cluster"], r["snapshot_date"]): r for r in he.zone_daily_health(zoned).collect()}
+    assert set(got) == set(days)
+    for key, group in days.items():
+        scores = [r["cluster_health_score"] for r in group]
+        trucks = [r["recommended_truck_dispatches"] for r in group]
+        g = got[key]
+        assert g["polls"] == len(group)
+        assert g["avg_health_score"] == _r4(sum(scores) / len(scores))
+        assert g["min_health_score"] == min(scores)
+        assert g["min_cluster_availability_pct"] == min(r["cluster_availability_pct"] for r in group)
+        assert (g["total_truck_dispatches"], g["peak_truck_dispatches"]) == (sum(trucks), max(trucks))

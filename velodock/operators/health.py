@@ -216,16 +216,41 @@ def zone_health(zoned: DataFrame) -> DataFrame:
     The per-zone aggregate (zones times polls rows) is materialised once, as
     the latest flag and the per-poll window both read it.
     """
-    z = materialize(_zone_aggregate(zoned))
-    z = z.withColumn(
-        "cluster_health_score",
-        health_score(
-            F.col("cluster_availability_pct"),
-            F.col("stations_low_bikes"),
-            F.col("total_stations"),
-            F.col("avg_depletion_velocity"),
-        ),
-    ).withColumn(
-        "recommended_truck_dispatches", truck_count(F.col("stations_low_bikes"), F.col("stations_low_docks"))
-    )
+    z = _scored(materialize(_zone_aggregate(zoned)))
     return system_availability(flag_latest(z)).select(*ZONE_HEALTH_COLUMNS)
+
+
+def _scored(zones: DataFrame) -> DataFrame:
+    """Zone measures with their health score and recommended trucks."""
+    return zones.withColumns(
+        {
+            "cluster_health_score": health_score(
+                F.col("cluster_availability_pct"),
+                F.col("stations_low_bikes"),
+                F.col("total_stations"),
+                F.col("avg_depletion_velocity"),
+            ),
+            "recommended_truck_dispatches": truck_count(F.col("stations_low_bikes"), F.col("stations_low_docks")),
+        }
+    )
+
+
+def zone_daily_health(zoned: DataFrame) -> DataFrame:
+    """Per zone and local day: polls, mean and worst health score, the lowest
+    availability and the day's total and peak recommended trucks, for the
+    daily operations report.
+
+    The per-poll zone measures are one partially combined aggregate of the
+    zoned rows (zones times polls rows); the daily roll-up is a second small
+    aggregate over them.
+    """
+    z = _scored(_zone_aggregate(zoned))
+    trucks = F.col("recommended_truck_dispatches")
+    return z.groupBy("neighborhood_cluster", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("polls"),
+        round_half_away(F.avg("cluster_health_score")).alias("avg_health_score"),
+        F.min("cluster_health_score").alias("min_health_score"),
+        F.min("cluster_availability_pct").alias("min_cluster_availability_pct"),
+        F.sum(trucks).alias("total_truck_dispatches"),
+        F.max(trucks).alias("peak_truck_dispatches"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velodock.config import PipelineConfig
-from velodock.functions import minutes_until_empty, per_minute_rate, whole_minutes_between
+from velodock.functions import minutes_until_empty, per_minute_rate, round_half_away, whole_minutes_between
 from velodock.schemas import VELOCITY_COLUMNS
 
 TS = "ingested_at_utc"
@@ -134,3 +134,28 @@ def station_velocity(staged: DataFrame, cfg: PipelineConfig | None = None) -> Da
         "velocity_status": band_of(v),
     }
     return prior_snapshot(staged).select(*[flow[c].alias(c) if c in flow else F.col(c) for c in VELOCITY_COLUMNS])
+
+
+def station_flow_history(velocity: DataFrame) -> DataFrame:
+    """Per station and local hour of day, how the station's bikes move.
+
+    ``polls`` counts the station's staged polls in that hour and
+    ``measured_polls`` those with a velocity (a prior within the gap limit).
+    The mean bike and dock velocities are over measured polls;
+    ``draining_share`` is the share of measured polls in a drain band and
+    ``critical_drain_polls`` counts the critical ones.  Crews read it to plan
+    truck routes by time of day.
+
+    One hash aggregate with map-side partial combine: even a station holding
+    a large share of all rows reaches the shuffle as one partial row per task.
+    """
+    v = F.col("depletion_velocity_per_min")
+    measured = F.count(v)
+    return velocity.groupBy("station_id", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("polls"),
+        measured.alias("measured_polls"),
+        round_half_away(F.avg(v)).alias("avg_depletion_velocity"),
+        round_half_away(F.avg("dock_fill_velocity_per_min")).alias("avg_dock_fill_velocity"),
+        round_half_away(F.count_if(v <= -0.05) / F.nullif(measured, F.lit(0))).alias("draining_share"),
+        F.count_if(v <= -0.5).alias("critical_drain_polls"),
+    )

@@ -267,6 +267,10 @@ def station_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _velocity(spark, tables_dir)
 
 
+def station_flow_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ve.station_flow_history(_velocity(spark, tables_dir))
+
+
 def station_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _zoned(spark, tables_dir).select("station_id", TS, "depletion_velocity_per_min", "station_role")
 
@@ -355,6 +359,10 @@ def zone_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written_table(he.zone_health(_zoned(spark, tables_dir)), spark, "zone_health")
 
 
+def zone_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return he.zone_daily_health(_zoned(spark, tables_dir))
+
+
 # System KPIs.
 
 
