@@ -112,3 +112,42 @@ def test_catalog_matches_language_exactly(spark):
     assert got == [("m_en", "station_status", "https://x/en/s.json")]
     es = [r["object_key"] for r in fe.feed_catalog(_docs(spark), "es").collect()]
     assert es == ["m_es"]
+
+
+def test_information_in_force_across_days_and_systems_equals_a_scan(spark):
+    # Made-up documents of two systems over four UTC days.
+    day = timedelta(days=1)
+    midnight = T0.replace(hour=0, minute=0, second=0)
+    info = [
+        ("a", "ia0", midnight + timedelta(hours=10), None),
+        ("a", "ia0_late", midnight + timedelta(hours=10), timedelta(minutes=9)),
+        ("a", "ia3", midnight + 3 * day, None),
+        ("b", "ib1", midnight + day + timedelta(hours=12), None),
+    ]
+    status = [
+        ("a", "sa_first", midnight + timedelta(hours=9)),
+        ("a", "sa_tie", midnight + timedelta(hours=10)),
+        ("a", "sa_day2", midnight + 2 * day + timedelta(hours=8)),
+        ("a", "sa_midnight", midnight + 3 * day),
+        ("a", "sa_day3_end", midnight + 4 * day - timedelta(seconds=1)),
+        ("b", "sb_before", midnight + day + timedelta(hours=11)),
+        ("b", "sb_after", midnight + 2 * day),
+    ]
+    docs = [
+        {"object_key": k, "system_id": s, "feed": "station_information", "ingested_at_utc": t,
+         "landed_at_utc": t + (lag or timedelta(seconds=2)), "payload": _info([_info_entry("1")])}
+        for s, k, t, lag in info
+    ] + [
+        {"object_key": k, "system_id": s, "feed": "station_status", "ingested_at_utc": t,
+         "payload": _status([_entry("1")])}
+        for s, k, t in status
+    ]
+    got = {r["object_key"]: r["info_object_key"] for r in fe.information_as_of(landed_df(spark, docs)).collect()}
+
+    def in_force(system, t):
+        before = [(it, lag or timedelta(seconds=2), k) for s, k, it, lag in info if s == system and it <= t]
+        return max(before)[2] if before else None
+
+    assert got == {k: in_force(s, t) for s, k, t in status}
+    assert got["sa_tie"] == "ia0_late" and got["sa_day2"] == "ia0_late" and got["sa_midnight"] == "ia3"
+    assert got["sa_first"] is None and got["sb_before"] is None and got["sb_after"] == "ib1"

@@ -143,30 +143,54 @@ def information_as_of(landed: DataFrame) -> DataFrame:
     That is the latest accepted information document of the same system
     ingested at or before it (ties: later landing, then greater key).  An
     as-of join without pairs: status and information documents form one
-    timeline per system, and each status row takes the last information row
-    before it.  Only document metadata moves; payloads stay behind.
+    timeline, and each status row takes the greatest information row before
+    it, information being ordered by (time, landing, key).  Only document
+    metadata moves; payloads stay behind.
+
+    The timeline is cut by system and UTC day, so a window group holds one
+    day of one system's documents however long its history.  A day without
+    an earlier information document of its own carries in the newest one of
+    the system's earlier days, from a table of one row per system and day.
     """
+    day = F.floor(F.unix_micros(F.col(TS)) / F.lit(86_400_000_000)).alias("_day")
     status = landed.filter(F.col("feed") == STATUS_FEED).select(
-        "system_id", "object_key", TS, "landed_at_utc", F.lit(1).alias("_kind"), F.lit(None).alias("_info")
+        "system_id", "object_key", TS, "landed_at_utc", day, F.lit(1).alias("_kind"), F.lit(None).alias("_info")
     )
     info = _accepted(landed, INFORMATION_FEED, INFORMATION_FIELDS).select(
         "system_id",
         "object_key",
         TS,
         "landed_at_utc",
+        day,
         F.lit(0).alias("_kind"),
-        F.struct(F.col("object_key").alias("k"), F.col(TS).alias("t")).alias("_info"),
+        F.struct(F.col(TS).alias("t"), F.col("landed_at_utc").alias("l"), F.col("object_key").alias("k")).alias(
+            "_info"
+        ),
     )
-    timeline = Window.partitionBy("system_id").orderBy(TS, "_kind", "landed_at_utc", "object_key").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    merged = status.unionByName(info)
+    same_day = Window.partitionBy("system_id", "_day").orderBy(TS, "_kind", "landed_at_utc", "object_key")
+    timeline = merged.withColumn(
+        "_same_day", F.max("_info").over(same_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    merged = status.unionByName(info).withColumn("_in_force", F.last("_info", ignorenulls=True).over(timeline))
-    return merged.filter(F.col("_kind") == 1).select(
-        "object_key",
-        "system_id",
-        TS,
-        F.col("_in_force.k").alias("info_object_key"),
-        F.col("_in_force.t").alias("info_ingested_at_utc"),
+    earlier_days = Window.partitionBy("system_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    # Grouped on the window's own partitioning, so no second exchange and no
+    # second parse of the information payloads.
+    carry_in = (
+        timeline.groupBy("system_id", "_day")
+        .agg(F.max("_same_day").alias("_day_last"))
+        .select("system_id", "_day", F.max("_day_last").over(earlier_days).alias("_carried"))
+    )
+    in_force = F.coalesce(F.col("_same_day"), F.col("_carried"))
+    status_rows = timeline.filter(F.col("_kind") == 1).alias("s")
+    # Null-safe keys infer no not-null filter, which would otherwise be
+    # pushed below one side's window and stop the shared exchange's reuse.
+    on = F.col("s.system_id").eqNullSafe(F.col("c.system_id")) & F.col("s._day").eqNullSafe(F.col("c._day"))
+    return status_rows.join(carry_in.alias("c"), on, "left").select(
+        "s.object_key",
+        "s.system_id",
+        f"s.{TS}",
+        in_force.getField("k").alias("info_object_key"),
+        in_force.getField("t").alias("info_ingested_at_utc"),
     )
 
 
