@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -84,3 +84,43 @@ def test_plans_stay_in_the_jvm(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_station_reliability_equals_a_plain_recount(spark):
+    from velodock.operators.reliability import station_reliability
+
+    # 2026-05-18 00:10 UTC is 2026-05-17 18:10 local: one station's readings
+    # straddle the local midnight, one reading is repeated.
+    t0 = FEED_TIME.replace(hour=0, minute=10, second=0)
+    rows = [
+        snapshot(station_id="a", ingested_at_utc=t0, station_last_reported_utc=t0 - timedelta(minutes=16)),
+        snapshot(station_id="a", ingested_at_utc=t0 + timedelta(minutes=15), is_renting=False, num_bikes_disabled=3),
+        snapshot(station_id="a", ingested_at_utc=t0 + timedelta(minutes=15), is_renting=False, num_bikes_disabled=3),
+        snapshot(station_id="a", ingested_at_utc=t0 + timedelta(hours=6), is_installed=False, num_bikes_disabled=1),
+        snapshot(station_id="b", ingested_at_utc=t0, station_last_reported_utc=t0 - timedelta(minutes=15, seconds=59)),
+    ]
+    df = snapshots_df(spark, rows)
+    seen = df.collect()
+
+    def local_day(ts):
+        return (ts.replace(tzinfo=timezone.utc) - timedelta(hours=6)).date().isoformat()
+
+    groups = {}
+    for r in seen:
+        groups.setdefault((r["station_id"], local_day(r["ingested_at_utc"])), []).append(r)
+    got = {(r["station_id"], r["snapshot_date"]): r for r in station_reliability(df).collect()}
+    assert set(got) == set(groups) == {("a", "2026-05-17"), ("a", "2026-05-18"), ("b", "2026-05-17")}
+    for key, group in groups.items():
+        n = len(group)
+        offline = sum(not (r["is_installed"] and r["is_renting"]) for r in group)
+        stale = sum(
+            (r["ingested_at_utc"] - r["station_last_reported_utc"]).total_seconds() // 60 > 15 for r in group
+        )
+        disabled = [r["num_bikes_disabled"] for r in group]
+        g = got[key]
+        assert (g["readings"], g["offline_readings"], g["stale_readings"]) == (n, offline, stale)
+        assert g["offline_share"] == round(offline / n, 4) and g["stale_share"] == round(stale / n, 4)
+        assert g["avg_bikes_disabled"] == round(sum(disabled) / n, 4)
+        assert g["max_bikes_disabled"] == max(disabled)
+    assert got[("a", "2026-05-17")]["readings"] == 3 and got[("a", "2026-05-17")]["stale_readings"] == 1
+    assert got[("b", "2026-05-17")]["stale_readings"] == 0

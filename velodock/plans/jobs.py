@@ -25,6 +25,7 @@ from velodock.operators import audit as au
 from velodock.operators import health as he
 from velodock.operators import kpis as kp
 from velodock.operators import quality as qa
+from velodock.operators import reliability as rl
 from velodock.operators import snapshots as sn
 from velodock.operators import staging as st
 from velodock.operators import velocity as ve
@@ -207,6 +208,10 @@ def fullest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sn.fullest_stations(_valid(spark, tables_dir))
 
 
+def station_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rl.station_reliability(snapshots(spark, tables_dir))
+
+
 def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return qa.source_freshness(snapshots(spark, tables_dir), build_config(spark))
 
