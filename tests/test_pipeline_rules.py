@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -224,3 +225,45 @@ def test_flow_history_and_daily_zone_health_equal_a_plain_recount(spark):
         assert g["min_health_score"] == min(scores)
         assert g["min_cluster_availability_pct"] == min(r["cluster_availability_pct"] for r in group)
         assert (g["total_truck_dispatches"], g["peak_truck_dispatches"]) == (sum(trucks), max(trucks))
+
+
+def test_large_group_of_identical_rows_gets_priors_as_a_plain_lag(spark):
+    t0 = _local(12, 0)
+    t1 = t0 + timedelta(minutes=15)
+    copies = ve.COPY_PIECE * 2 + 451
+    rows = [snapshot(station_id="hub", ingested_at_utc=t0, num_bikes_available=6, num_docks_available=4)]
+    # One poll lists the same hub row thousands of times, next to rows that
+    # differ only in a carried value, and a NULL ratio.
+    rows += [snapshot(station_id="hub", ingested_at_utc=t1, num_bikes_available=3, num_docks_available=7)] * copies
+    rows += [snapshot(station_id="hub", ingested_at_utc=t1, num_bikes_available=3, num_docks_available=7, capacity=99)] * 2
+    rows += [snapshot(station_id="hub", ingested_at_utc=t1, num_bikes_available=1, num_docks_available=9)]
+    rows += [snapshot(station_id="zero", ingested_at_utc=t1, num_bikes_available=0, num_docks_available=0)] * 3
+    staged = st.staged_snapshots(snapshots_df(spark, rows), PipelineConfig().at(t1))
+    got = ve.prior_snapshot(staged).collect()
+
+    # Brute force: sort each station's rows by poll and then by every carried
+    # value, and take the previous row.
+    order = [c for c in ve.IN_POLL_ORDER if c in staged.columns] + [
+        c for c in staged.columns if c not in ve.IN_POLL_ORDER and c not in ("station_id", "ingested_at_utc")
+    ]
+
+    def key(r):
+        return (r["ingested_at_utc"], *[(r[c] is not None, r[c]) for c in order])
+
+    expected = []
+    for sid in {r["station_id"] for r in staged.collect()}:
+        mine = sorted((r for r in staged.collect() if r["station_id"] == sid), key=key)
+        for prev, r in zip([None] + mine[:-1], mine):
+            expected.append((sid, r["ingested_at_utc"], r["num_bikes_available"], r["capacity"],
+                             prev and prev["num_bikes_available"], prev and prev["num_docks_available"],
+                             prev and prev["ingested_at_utc"]))
+
+    def as_tuple(r):
+        return (r["station_id"], r["ingested_at_utc"], r["num_bikes_available"], r["capacity"],
+                r["prior_bikes_available"], r["prior_docks_available"], r["prior_ingested_at_utc"])
+
+    assert len(got) == len(rows)
+    assert Counter(map(as_tuple, got)) == Counter(expected)
+    firsts = [r for r in got if r["station_id"] == "hub" and r["num_bikes_available"] == 3 and r["capacity"] == 10]
+    assert sum(r["prior_bikes_available"] == 1 for r in firsts) == 1
+    assert sum(r["prior_bikes_available"] == 3 and r["minutes_since_prior_snapshot"] == 0 for r in firsts) == copies - 1

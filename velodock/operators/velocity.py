@@ -29,28 +29,45 @@ IN_POLL_ORDER = [
 ]
 
 
+# Largest number of copies of one row expanded by a single generator call;
+# larger groups of copies are cut into pieces of this size and spread.
+COPY_PIECE = 1024
+
+
 def prior_snapshot(staged: DataFrame) -> DataFrame:
     """Attach each row's previous row of the same station.
 
     A station's rows are ordered by poll time, and rows of one poll by bikes,
-    docks and then the other carried values (``IN_POLL_ORDER``).  The previous row gives ``prior_bikes_available``,
-    ``prior_docks_available`` and ``prior_ingested_at_utc``; the gap is in
-    whole minutes.  A station's first row has no prior.
-
-    The order is resolved in two steps so that no station's whole history
-    meets in one task, even for a hub listed many times in every poll:
-
-    1. within each (station, poll) the rows are ranked, and every row after
-       the first takes its predecessor in the same poll;
-    2. the last row of each (station, poll) is reduced to one key row, and a
-       window over those key rows (one per poll, bounded by the lookback,
-       whatever the number of rows per poll) gives the previous poll's last
-       row to the first row of the next poll.
+    docks and then the other carried values (``IN_POLL_ORDER``, then the
+    remaining columns), a total order.  The previous row gives
+    ``prior_bikes_available``, ``prior_docks_available`` and
+    ``prior_ingested_at_utc``; the gap is in whole minutes.  A station's
+    first row has no prior.
+
+    The order is resolved so that neither a station's whole history nor a
+    large group of identical rows meets in one task:
+
+    1. identical rows are collapsed to one row with a copy count, by an
+       aggregate that combines copies map-side before the shuffle;
+    2. within each (station, poll) the distinct rows are ranked, and every
+       distinct row after the first takes its predecessor;
+    3. the last distinct row of each (station, poll) is reduced to one key
+       row, and a window over those key rows (one per poll, bounded by the
+       lookback) gives the previous poll's last row to the first distinct
+       row of the next poll;
+    4. the copies are expanded again: the first copy of a distinct row takes
+       the prior found above, the others follow an identical row, so their
+       prior is the row's own bikes and docks in the same poll.  A group of
+       more than ``COPY_PIECE`` copies is cut into pieces that are spread
+       over tasks before expansion; only those piece rows are shuffled.
     """
-    in_poll = Window.partitionBy("station_id", TS).orderBy(
-        *[F.col(c).asc_nulls_first() for c in IN_POLL_ORDER if c in staged.columns]
-    )
-    ranked = staged.withColumns(
+    cols = staged.columns
+    order = [c for c in IN_POLL_ORDER if c in cols] + [
+        c for c in cols if c not in IN_POLL_ORDER and c not in ("station_id", TS)
+    ]
+    distinct = staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    in_poll = Window.partitionBy("station_id", TS).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    ranked = distinct.withColumns(
         {
             "_pos": F.row_number().over(in_poll),
             "_prev_b": F.lag(BIKES).over(in_poll),
@@ -59,8 +76,10 @@ def prior_snapshot(staged: DataFrame) -> DataFrame:
         }
     )
     by_station = Window.partitionBy("station_id").orderBy(TS)
+    # Reading the copy count keeps this branch's aggregate and window input
+    # identical to the main branch's, so both shuffles are reused.
     poll_keys = (
-        ranked.filter("_is_last")
+        ranked.filter(F.col("_is_last") & (F.col("_copies") > 0))
         .select("station_id", TS, F.col(BIKES).alias("_kb"), F.col(DOCKS).alias("_kd"))
         .select(
             "station_id",
@@ -70,16 +89,53 @@ def prior_snapshot(staged: DataFrame) -> DataFrame:
             F.lag(TS).over(by_station).alias("_pp_ts"),
         )
     )
-    first = F.col("_pos") == 1
-    joined = ranked.join(poll_keys, ["station_id", TS], "left")
-    prior_ts = F.when(first, F.col("_pp_ts")).otherwise(F.col(TS))
-    return joined.select(
-        *staged.columns,
-        F.when(first, F.col("_pp_b")).otherwise(F.col("_prev_b")).alias("prior_bikes_available"),
-        F.when(first, F.col("_pp_d")).otherwise(F.col("_prev_d")).alias("prior_docks_available"),
+    first_in_poll = F.col("_pos") == 1
+    # Null-safe keys infer no not-null filter, which would be pushed into one
+    # branch only and stop the reuse of the shared shuffles.
+    on = F.col("r.station_id").eqNullSafe(F.col("k.station_id")) & F.col(f"r.{TS}").eqNullSafe(F.col(f"k.{TS}"))
+    with_prior = ranked.alias("r").join(poll_keys.alias("k"), on, "left").select(
+        *[f"r.{c}" for c in cols],
+        "_copies",
+        F.when(first_in_poll, F.col("_pp_b")).otherwise(F.col("_prev_b")).alias("_first_b"),
+        F.when(first_in_poll, F.col("_pp_d")).otherwise(F.col("_prev_d")).alias("_first_d"),
+        F.when(first_in_poll, F.col("_pp_ts")).otherwise(F.col(f"r.{TS}")).alias("_first_ts"),
+    )
+    # Up to COPY_PIECE copies are expanded where they are; the first copy
+    # takes the prior found above, the others follow an identical row.
+    hot = F.col("_copies") > COPY_PIECE
+    in_place = with_prior.select(
+        "*", F.posexplode(F.array_repeat(F.lit(0), F.when(hot, 1).otherwise(F.col("_copies")).cast("int")))
+    )
+    first_copy = F.col("pos") == 0
+    prior_ts = F.when(first_copy, F.col("_first_ts")).otherwise(F.col(TS))
+    near = in_place.select(
+        *cols,
+        F.when(first_copy, F.col("_first_b")).otherwise(F.col(BIKES)).alias("prior_bikes_available"),
+        F.when(first_copy, F.col("_first_d")).otherwise(F.col(DOCKS)).alias("prior_docks_available"),
         prior_ts.alias("prior_ingested_at_utc"),
         whole_minutes_between(prior_ts, F.col(TS)).alias("minutes_since_prior_snapshot"),
     )
+    # The other copies of a larger group are cut into pieces of COPY_PIECE,
+    # spread over tasks by an explicit repartition that adaptive execution
+    # keeps as is, and expanded there; only the piece rows are shuffled.
+    others = F.col("_copies") - 1
+    pieces = distinct.filter(hot).select(
+        *cols, "_copies", F.explode(F.sequence(F.lit(1), F.ceil(others / F.lit(COPY_PIECE)).cast("int"))).alias("_piece")
+    )
+    spread_over = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_size = F.least(F.lit(COPY_PIECE), others - (F.col("_piece") - 1) * COPY_PIECE).cast("int")
+    far = (
+        pieces.repartition(spread_over, "station_id", TS, "_piece")
+        .select(*cols, F.explode(F.array_repeat(F.lit(0), piece_size)).alias("_copy"))
+        .select(
+            *cols,
+            F.col(BIKES).alias("prior_bikes_available"),
+            F.col(DOCKS).alias("prior_docks_available"),
+            F.col(TS).alias("prior_ingested_at_utc"),
+            F.lit(0).cast("long").alias("minutes_since_prior_snapshot"),
+        )
+    )
+    return near.unionByName(far)
 
 
 def bike_rate(max_gap_minutes: int = 30) -> Column:

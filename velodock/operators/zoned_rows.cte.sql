@@ -38,7 +38,10 @@ prior AS (
                           availability_pct NULLS FIRST, dock_pct NULLS FIRST, total_operational_capacity NULLS FIRST,
                           is_critically_low_bikes NULLS FIRST, is_critically_low_docks NULLS FIRST,
                           is_stale_reading NULLS FIRST, short_name NULLS FIRST, name NULLS FIRST,
-                          lat NULLS FIRST, lon NULLS FIRST)
+                          lat NULLS FIRST, lon NULLS FIRST, capacity NULLS FIRST,
+                          num_bikes_disabled NULLS FIRST, num_docks_disabled NULLS FIRST,
+                          is_installed NULLS FIRST, is_renting NULLS FIRST, is_returning NULLS FIRST,
+                          station_last_reported_utc NULLS FIRST, feed_last_updated_utc NULLS FIRST)
 ),
 prior_gap AS (
     SELECT *,
