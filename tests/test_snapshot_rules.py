@@ -124,3 +124,20 @@ def test_station_reliability_equals_a_plain_recount(spark):
         assert g["max_bikes_disabled"] == max(disabled)
     assert got[("a", "2026-05-17")]["readings"] == 3 and got[("a", "2026-05-17")]["stale_readings"] == 1
     assert got[("b", "2026-05-17")]["stale_readings"] == 0
+
+
+def test_station_lists_keep_one_id_per_repeated_row_in_text_order(spark):
+    low = dict(num_bikes_available=0, num_docks_available=20)
+    full = dict(num_bikes_available=20, num_docks_available=0)
+    rows = [snapshot(station_id="7", **low)] * 5 + [
+        snapshot(station_id="10", **low),
+        snapshot(station_id="2", **full),
+        snapshot(station_id="2", **full),
+        snapshot(station_id="3"),
+        snapshot(station_id="9", ingested_at_utc=FEED_TIME + timedelta(minutes=15), **full),
+    ]
+    got = {r["ingested_at_utc"]: r for r in sn.critical_station_lists(snapshots_df(spark, rows)).collect()}
+    first, second = sorted(got)
+    assert got[first]["low_bike_ids"] == ["10", "7", "7", "7", "7", "7"]
+    assert got[first]["low_dock_ids"] == ["2", "2"]
+    assert got[second]["low_bike_ids"] == [] and got[second]["low_dock_ids"] == ["9"]

@@ -134,19 +134,28 @@ def ingestion_stats(df: DataFrame) -> DataFrame:
 def critical_station_lists(valid: DataFrame, key: str = TS) -> DataFrame:
     """Per poll with any low station: ids low on bikes and ids low on docks.
 
-    Each list holds one id per matching row, sorted as text.  A list is
-    bounded by the stations of one poll.
+    Each list holds one id per matching row, sorted as text.  Rows are first
+    counted per (poll, station), combined map-side, so repeated rows of one
+    station travel as one count; each poll's lists are then rebuilt from its
+    sorted (station, count) pairs, one pair per station of the poll.
     """
     low_b, low_d = F.col("is_critically_low_bikes"), F.col("is_critically_low_docks")
-    return (
+    counts = (
         valid.filter(low_b | low_d)
-        .groupBy(key)
-        .agg(
-            F.sort_array(F.collect_list(F.when(low_b, F.col("station_id")))).alias("low_bike_ids"),
-            F.sort_array(F.collect_list(F.when(low_d, F.col("station_id")))).alias("low_dock_ids"),
-        )
+        .groupBy(key, "station_id")
+        .agg(F.count_if(low_b).alias("_nb"), F.count_if(low_d).alias("_nd"))
     )
 
+    def repeated(e: Column) -> Column:
+        # A NULL id is left out, as a plain list of ids would drop it.
+        return F.array_repeat(e["id"], F.when(e["id"].isNotNull(), e["n"]).otherwise(0).cast("int"))
+
+    def ids(n: str) -> Column:
+        pairs = F.sort_array(F.collect_list(F.struct(F.col("station_id").alias("id"), F.col(n).alias("n"))))
+        return F.flatten(F.transform(pairs, repeated))
+
+    return counts.groupBy(key).agg(ids("_nb").alias("low_bike_ids"), ids("_nd").alias("low_dock_ids"))
+
 
 def _ranked_stations(valid: DataFrame, k: int, descending: bool, key: str) -> DataFrame:
     pct = F.col("availability_pct")
