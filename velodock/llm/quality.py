@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from velodock.llm.tables import small_side, stored
-from velodock.llm.words import LOWER, text_pieces, word_hashes, word_spans
+from velodock.llm.words import LOWER, mix, text_pieces, word_hashes, word_spans
 
 FAULTS = ("poor", "toxic")
 #: Labelled documents that the classifier learns from at most, the ones with the smallest hashes.
@@ -36,17 +36,24 @@ for _c in b".,;:'\"()-?":
     _CLASSES[_c] = 4
 for _c in b"!#$%&*+/<=>@[\\]^_`{|}~":
     _CLASSES[_c] = 5
-N_SHAPES = 9
+_WORDY = np.isin(_CLASSES, (1, 2, 3))
+N_SHAPES = 8
 
 
 def _plain_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of lower-cased words without the signs around them."""
-    letter = np.concatenate((np.isin(_CLASSES[data], (1, 2, 3)), [True]))
-    at = np.arange(len(letter))
-    first = np.minimum.accumulate(np.where(letter, at, len(letter))[::-1])[::-1]
-    last = np.maximum.accumulate(np.where(letter, at + 1, 0))
-    starts, ends = np.minimum(first[starts], ends), np.maximum(last[ends - 1], starts)
-    return word_hashes(LOWER[data], starts, np.maximum(starts, ends))
+    letters = np.flatnonzero(_WORDY[data])
+    seen = np.concatenate(([0], np.cumsum(_WORDY[data], dtype=np.int32)))
+    low, high = seen[starts], seen[ends]
+    some = high > low
+    starts, ends = starts.copy(), ends.copy()
+    starts[some], ends[some] = letters[low[some]], letters[high[some] - 1] + 1
+    return word_hashes(LOWER[data], starts, ends)
+
+
+def _in_own_text(words: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Indexes of each text's distinct words."""
+    return np.unique(mix(words + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)[1]
 
 
 def text_features(texts: pa.Array, lists: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -60,7 +67,7 @@ def text_features(texts: pa.Array, lists: list[tuple[np.ndarray, np.ndarray]]) -
         starts, ends, firsts = word_spans(data, offsets)
         words = _plain_words(data, starts, ends)
         kinds = np.concatenate((_CLASSES[data], [0]))
-        counts = [np.concatenate(([0], np.cumsum(kinds == k)))[offsets] for k in range(1, 6)]
+        counts = [np.concatenate(([0], np.cumsum(kinds == k, dtype=np.int32)))[offsets] for k in range(1, 6)]
         digits, capitals, small, stops, signs = [np.diff(c).astype(float) for c in counts]
         n = np.maximum(np.diff(firsts), 1).astype(float)
         letters = np.maximum(capitals + small, 1)
@@ -70,14 +77,13 @@ def text_features(texts: pa.Array, lists: list[tuple[np.ndarray, np.ndarray]]) -
         marked = np.concatenate(([0], np.cumsum(kinds[ends - 1] == 5)))[firsts]
         lone = np.concatenate(([0], np.cumsum((ends - starts == 1) & (kinds[starts] == 5))))[firsts]
         owner = np.repeat(np.arange(end - first), np.diff(firsts))
-        distinct = np.unique(np.stack((owner.astype(np.uint64), words)), axis=1) if len(words) else np.zeros((2, 0), np.uint64)
-        variety = np.bincount(distinct[0].astype(int), minlength=end - first) / n
-        part = [signs / n, capitals / letters, digits / letters, repeats / n, np.diff(marked) / n, np.diff(lone) / n, stops / n, variety, np.log1p(n)]
+        part = [signs / n, capitals / letters, digits / letters, repeats / n, np.diff(marked) / n, np.diff(lone) / n, stops / n, np.log1p(n)]
         for hashes, weights in lists:
-            at = np.minimum(np.searchsorted(hashes, distinct[1]), max(0, len(hashes) - 1))
-            hit = hashes[at] == distinct[1] if len(hashes) else np.zeros(distinct.shape[1], bool)
-            own, gain = distinct[0][hit].astype(int), weights[at[hit]] if len(hashes) else np.zeros(0)
-            part += [np.bincount(own, gain, end - first), np.bincount(own, minlength=end - first) > 0]
+            at = np.minimum(np.searchsorted(hashes, words), max(0, len(hashes) - 1))
+            hits = np.flatnonzero(hashes[at] == words) if len(hashes) else np.zeros(0, int)
+            hits = hits[_in_own_text(words[hits], owner[hits])]
+            gain = weights[at[hits]] if len(hashes) else np.zeros(0)
+            part += [np.bincount(owner[hits], gain, end - first), np.bincount(owner[hits], minlength=end - first) > 0]
         out[first:end] = np.stack(part, axis=1)
     return out
 
@@ -130,9 +136,10 @@ def _word_lists(sample: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
             for first, end, data, offsets in text_pieces(batch.column("text")):
                 starts, ends, firsts = word_spans(data, offsets)
                 owner = np.repeat(np.arange(end - first), np.diff(firsts))
-                pairs = np.unique(np.stack((owner.astype(np.uint64), _plain_words(data, starts, ends))), axis=1)
-                word, at = np.unique(pairs[1], return_inverse=True)
-                sums = [np.bincount(at, f[first:end][pairs[0].astype(int)], len(word)).astype(np.int64) for f in faults]
+                words = _plain_words(data, starts, ends)
+                own = _in_own_text(words, owner)
+                word, at = np.unique(words[own], return_inverse=True)
+                sums = [np.bincount(at, f[first:end][owner[own]], len(word)).astype(np.int64) for f in faults]
                 yield pa.record_batch([pa.array(word.view(np.int64)), pa.array(np.bincount(at, minlength=len(word))), *map(pa.array, sums)], names=["word", "n", *FAULTS])
 
     counts = sample.mapInArrow(words, "word long, n long, " + ", ".join(f"{f} long" for f in FAULTS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodock.llm import mixing, packing, pii, quality, simhash
+from velodock.llm import mixing, packing, pii, quality, repeats, scoring, simhash
 from velodock.llm.tables import read_table
 
 
@@ -50,3 +50,13 @@ def training_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in a padded training batch of at most 65,536 tokens."""
     packed = packing.packed_batches(read_table(spark, tables_dir, "documents"), buckets=16, token_budget=65_536)
     return packed.withColumnRenamed("id", "doc_id")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of the corpus, beside a single-token baseline."""
+    return scoring.score_documents(read_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once passages of 35 repeated words are removed."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), window=35).withColumnRenamed("id", "doc_id")
