@@ -213,7 +213,7 @@ def masked(docs: DataFrame, text_col: str = "text") -> DataFrame:
     @arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
         out = []
-        for text in texts.to_pylist():
+        for text in (t.as_py() for t in texts):
             parts, at = [], 0
             for s in candidates(text) if text else ():
                 if not (s["base"] or s["code"] in keep):

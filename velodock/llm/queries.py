@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodock.llm import mixing, packing, pii, quality, repeats, scoring, simhash
+from velodock.llm import html_text, mixing, near_vectors, nearest, packing, pii, quality, repeats, scoring, simhash
 from velodock.llm.tables import read_table
 
 
@@ -60,3 +60,22 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document once passages of 35 repeated words are removed."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), window=35).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page."""
+    texts = html_text.main_text(read_table(spark, tables_dir, "pages"))
+    return texts.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found = nearest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95, and how many links each one has."""
+    groups = near_vectors.near_vector_groups(read_table(spark, tables_dir, "embeddings"), threshold=0.95)
+    return groups.withColumnRenamed("id", "vec_id")

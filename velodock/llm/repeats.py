@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from velodock.llm.fm_index import FMIndex
 from velodock.llm.tables import stored
-from velodock.llm.words import IS_SPACE, gram_hashes, packed, run_hashes, text_pieces, unpacked, word_hashes, word_spans
+from velodock.llm.words import IS_SPACE, gram_hashes, packed, rows_of, run_hashes, text_pieces, unpacked, word_hashes, word_spans
 
 BLOCK_BYTES = 2 << 20
 #: Words of the corpus for each counter of seeds, and segment words for each shard.
-COUNTER_WORDS, SHARD_WORDS = 4_000_000, 1_500_000
+COUNTER_WORDS, SHARD_WORDS = 4_000_000, 1_000_000
 #: Words of a seed, words of the runs that choose a shard, and most windows of a segment.
 SEED, ANCHOR, SEGMENT_WINDOWS = 16, 8, 28
 
@@ -197,15 +197,14 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     counters = max(8, -(-size // (2 * COUNTER_WORDS)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                seeds, out = _Seeds(_Words(row), counters), []
-                for k in range(counters):
-                    own = seeds.order[seeds.cuts[k] : seeds.cuts[k + 1]]
-                    if len(own):
-                        out.append((k, row["block"], seeds.keys[own].tobytes(), packed(np.minimum(seeds.own[own], 2).astype(np.uint8))))
-                if out:
-                    yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["counter", "block", "keys", "own"])
+        for row in rows_of(batches):
+            seeds, out = _Seeds(_Words(row), counters), []
+            for k in range(counters):
+                own = seeds.order[seeds.cuts[k] : seeds.cuts[k + 1]]
+                if len(own):
+                    out.append((k, row["block"], seeds.keys[own].tobytes(), packed(np.minimum(seeds.own[own], 2).astype(np.uint8))))
+            if out:
+                yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["counter", "block", "keys", "own"])
 
     questions = blocks.mapInArrow(ask, "counter long, block long, keys binary, own binary")
     answers = questions.groupBy("counter").applyInArrow(_count_seeds, "counter long, block long, repeated binary")
@@ -213,27 +212,26 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Finish documents without candidate windows; pass on the words of the others."""
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = _Words(row)
-                seeds = np.concatenate(([0], np.cumsum(_Seeds(words, counters).repeated(row["replies"] or []))))
-                n = max(0, len(words.hashes) - window + 1)
-                held = window - SEED + 1
-                windows = (seeds[held : held + n] - seeds[:n] == held) & words.inside(window)
-                some = np.concatenate(([0], np.cumsum(windows), [windows.sum()] * (len(words.hashes) - n)))[words.firsts]
-                open_docs = np.diff(some) > 0
-                done = np.flatnonzero(~open_docs)
-                keep = np.repeat(open_docs, words.lengths)
-                padded = np.concatenate((windows, np.zeros(len(words.hashes) - n, bool)))
-                yield pa.record_batch(
-                    [
-                        pa.array([row["block"]]), pa.array([[words.ids[d] for d in done]], pa.list_(pa.string())), pa.array([words.lengths[done].tolist()], pa.list_(pa.int64())),
-                        pa.array([words.digests(np.ones(len(words.hashes), bool), done)], pa.list_(pa.string())), pa.array([[words.ids[d] for d in np.flatnonzero(open_docs)]], pa.list_(pa.string())),
-                        pa.array([packed(words.lengths[open_docs].astype(np.uint32))]), pa.array([packed(words.text[np.repeat(keep, np.diff(words.cuts))])]),
-                        pa.array([packed(padded[keep])]), pa.array([int(windows.sum())]),
-                    ],
-                    names=["block", "done", "done_words", "done_digests", "ids", "lengths", "text", "windows", "n_windows"],
-                )
+        for row in rows_of(batches):
+            words = _Words(row)
+            seeds = np.concatenate(([0], np.cumsum(_Seeds(words, counters).repeated(row["replies"] or []))))
+            n = max(0, len(words.hashes) - window + 1)
+            held = window - SEED + 1
+            windows = (seeds[held : held + n] - seeds[:n] == held) & words.inside(window)
+            some = np.concatenate(([0], np.cumsum(windows), [windows.sum()] * (len(words.hashes) - n)))[words.firsts]
+            open_docs = np.diff(some) > 0
+            done = np.flatnonzero(~open_docs)
+            keep = np.repeat(open_docs, words.lengths)
+            padded = np.concatenate((windows, np.zeros(len(words.hashes) - n, bool)))
+            yield pa.record_batch(
+                [
+                    pa.array([row["block"]]), pa.array([[words.ids[d] for d in done]], pa.list_(pa.string())), pa.array([words.lengths[done].tolist()], pa.list_(pa.int64())),
+                    pa.array([words.digests(np.ones(len(words.hashes), bool), done)], pa.list_(pa.string())), pa.array([[words.ids[d] for d in np.flatnonzero(open_docs)]], pa.list_(pa.string())),
+                    pa.array([packed(words.lengths[open_docs].astype(np.uint32))]), pa.array([packed(words.text[np.repeat(keep, np.diff(words.cuts))])]),
+                    pa.array([packed(padded[keep])]), pa.array([int(windows.sum())]),
+                ],
+                names=["block", "done", "done_words", "done_digests", "ids", "lengths", "text", "windows", "n_windows"],
+            )
 
     kind = "block long, done array<string>, done_words array<long>, done_digests array<string>, ids array<string>, lengths binary, text binary, windows binary, n_windows long"
     screened = stored(blocks.join(answers, "block", "left").mapInArrow(screen, kind), "screened-blocks")
@@ -245,17 +243,16 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
         return words, _Segments(words, unpacked(row["windows"], bool), window, shards)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, found = candidates(row)
-                out = []
-                for k in range(shards):
-                    own = found.order[found.cuts[k] : found.cuts[k + 1]]
-                    if len(own):
-                        lengths = found.ends[own] - found.starts[own]
-                        held = words.hashes[_spread(found.starts[own], lengths)].astype(np.uint32)
-                        out.append((k, row["block"], held.tobytes(), packed(lengths.astype(np.uint8)), packed(found.own[own].astype(np.uint8))))
-                yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["shard", "block", "words", "lengths", "own"])
+        for row in rows_of(batches):
+            words, found = candidates(row)
+            out = []
+            for k in range(shards):
+                own = found.order[found.cuts[k] : found.cuts[k + 1]]
+                if len(own):
+                    lengths = found.ends[own] - found.starts[own]
+                    held = words.hashes[_spread(found.starts[own], lengths)].astype(np.uint32)
+                    out.append((k, row["block"], held.tobytes(), packed(lengths.astype(np.uint8)), packed(found.own[own].astype(np.uint8))))
+            yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["shard", "block", "words", "lengths", "own"])
 
     def search(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -271,17 +268,16 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
     matches = matches.groupBy("block").agg(F.collect_list(F.struct("shard", "repeated")).alias("replies"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, found = candidates(row)
-                repeated = found.repeated(row["replies"], len(words.hashes), window)
-                # A word is covered if a repeated window starts at it or less than a window before it.
-                starts = np.concatenate((np.zeros(window, np.int64), np.cumsum(repeated)))
-                keep = starts[window:] == starts[:-window]
-                kept = np.concatenate(([0], np.cumsum(keep)))[words.firsts]
-                removed = words.lengths - np.diff(kept)
-                digests = words.digests(keep, np.arange(len(words.ids)))
-                yield pa.record_batch([pa.array(words.ids, pa.string()), pa.array(words.lengths), pa.array(removed), pa.array(digests, pa.string())], names=["id", "n_words", "n_removed", "kept_sha256"])
+        for row in rows_of(batches):
+            words, found = candidates(row)
+            repeated = found.repeated(row["replies"], len(words.hashes), window)
+            # A word is covered if a repeated window starts at it or less than a window before it.
+            starts = np.concatenate((np.zeros(window, np.int64), np.cumsum(repeated)))
+            keep = starts[window:] == starts[:-window]
+            kept = np.concatenate(([0], np.cumsum(keep)))[words.firsts]
+            removed = words.lengths - np.diff(kept)
+            digests = words.digests(keep, np.arange(len(words.ids)))
+            yield pa.record_batch([pa.array(words.ids, pa.string()), pa.array(words.lengths), pa.array(removed), pa.array(digests, pa.string())], names=["id", "n_words", "n_removed", "kept_sha256"])
 
     result = "id string, n_words long, n_removed long, kept_sha256 string"
     searched = still.join(matches, "block").mapInArrow(finish, result)

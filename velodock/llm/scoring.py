@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velodock.llm.tables import stored
-from velodock.llm.words import LOWER, mix, packed, text_pieces, unpacked, word_hashes, word_spans
+from velodock.llm.words import LOWER, mix, packed, rows_of, text_pieces, unpacked, word_hashes, word_spans
 
 BLOCK_BYTES = 2 << 20
 #: Tokens of the corpus for each counter; sizes its memory.
-COUNTER_TOKENS = 4_000_000
+COUNTER_TOKENS = 2_000_000
 #: Folds 0..9 by checksum of the id: 0 is held out, 1 also tunes the mixture weights.
 HELD_OUT, TUNING = 0, 1
 _END = np.uint64(0x5DEECE66D)
@@ -90,17 +90,16 @@ class _Block:
 
 def _questions(blocks: DataFrame, counters: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                b = _Block(row, counters)
-                out = []
-                for k in range(counters):
-                    words, pairs = (order[cuts[k] : cuts[k + 1]] for order, cuts in ((b.word_order, b.word_cuts), (b.pair_order, b.pair_cuts)))
-                    if len(words) or len(pairs):
-                        keys = b.pair_keys[pairs]
-                        small = (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes() + (keys >> np.uint64(32)).astype(np.uint8).tobytes()
-                        out.append((k, row["block"], b.words[words].tobytes(), packed(b.own_words[words]), small, packed(b.own_pairs[pairs])))
-                yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["counter", "block", "words", "own_words", "pairs", "own_pairs"])
+        for row in rows_of(batches):
+            b = _Block(row, counters)
+            out = []
+            for k in range(counters):
+                words, pairs = (order[cuts[k] : cuts[k + 1]] for order, cuts in ((b.word_order, b.word_cuts), (b.pair_order, b.pair_cuts)))
+                if len(words) or len(pairs):
+                    keys = b.pair_keys[pairs]
+                    small = (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes() + (keys >> np.uint64(32)).astype(np.uint8).tobytes()
+                    out.append((k, row["block"], b.words[words].tobytes(), packed(b.own_words[words]), small, packed(b.own_pairs[pairs])))
+            yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["counter", "block", "words", "own_words", "pairs", "own_pairs"])
 
     return blocks.mapInArrow(ask, "counter long, block long, words binary, own_words binary, pairs binary, own_pairs binary")
 
@@ -177,17 +176,16 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Counts of the tuning fold's tokens by band and rounded chances, the block's own counts deleted."""
-        for batch in batches:
-            for row in batch.to_pylist():
-                b = _Block(row, counters)
-                words, pairs = b.counted(row["replies"])
-                words, pairs = words - b.own_words, pairs - b.own_pairs
-                contexts = words[b.before]
-                pair = pairs[b.pair] / np.maximum(contexts, 1)
-                single = words[b.tokens] / most
-                steps = [np.where(p > 0, np.round(-4 * np.log2(np.maximum(p, 1e-70))), 999).astype(np.int64) for p in (pair, single)]
-                cells, n = np.unique((_band(contexts) * 1000 + steps[0]) * 1000 + steps[1], return_counts=True)
-                yield pa.record_batch([pa.array(cells), pa.array(n)], names=["cell", "n"])
+        for row in rows_of(batches):
+            b = _Block(row, counters)
+            words, pairs = b.counted(row["replies"])
+            words, pairs = words - b.own_words, pairs - b.own_pairs
+            contexts = words[b.before]
+            pair = pairs[b.pair] / np.maximum(contexts, 1)
+            single = words[b.tokens] / most
+            steps = [np.where(p > 0, np.round(-4 * np.log2(np.maximum(p, 1e-70))), 999).astype(np.int64) for p in (pair, single)]
+            cells, n = np.unique((_band(contexts) * 1000 + steps[0]) * 1000 + steps[1], return_counts=True)
+            yield pa.record_batch([pa.array(cells), pa.array(n)], names=["cell", "n"])
 
     tuned = answered(blocks.where("tuning")).mapInArrow(events, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     cells = tuned["cell"].to_numpy(np.int64)
@@ -195,18 +193,17 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     weights = learn_weights(cells // 1_000_000, pair, single, flat, tuned["n"].to_numpy(float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                b = _Block(row, counters)
-                words, pairs = b.counted(row["replies"])
-                contexts, seen = words[b.before], words[b.tokens]
-                w = weights[_band(contexts)]
-                chance = w[:, 0] * pairs[b.pair] / np.maximum(contexts, 1) + w[:, 1] * seen / most + w[:, 2] * flat
-                base = np.log10((seen + 0.1) / (tokens + 0.1 * (vocabulary + 1)))
-                firsts = np.cumsum(b.lengths) - b.lengths
-                sums = [np.add.reduceat(x, firsts) for x in ((seen > 0).astype(np.int64), base, np.log10(chance))]
-                columns = [pa.array(b.ids, pa.string()), pa.array(~b.trained), pa.array(b.lengths), pa.array(sums[0]), pa.array(np.full(len(b.ids), tokens)), *map(pa.array, sums[1:])]
-                yield pa.record_batch(columns, names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in rows_of(batches):
+            b = _Block(row, counters)
+            words, pairs = b.counted(row["replies"])
+            contexts, seen = words[b.before], words[b.tokens]
+            w = weights[_band(contexts)]
+            chance = w[:, 0] * pairs[b.pair] / np.maximum(contexts, 1) + w[:, 1] * seen / most + w[:, 2] * flat
+            base = np.log10((seen + 0.1) / (tokens + 0.1 * (vocabulary + 1)))
+            firsts = np.cumsum(b.lengths) - b.lengths
+            sums = [np.add.reduceat(x, firsts) for x in ((seen > 0).astype(np.int64), base, np.log10(chance))]
+            columns = [pa.array(b.ids, pa.string()), pa.array(~b.trained), pa.array(b.lengths), pa.array(sums[0]), pa.array(np.full(len(b.ids), tokens)), *map(pa.array, sums[1:])]
+            yield pa.record_batch(columns, names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     scored = answered(blocks).mapInArrow(score, "id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("id", F.col("id").cast(docs.schema[id_col].dataType))

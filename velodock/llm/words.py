@@ -109,6 +109,13 @@ def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return _windows_hash(words, starts, ends, _words_powers)
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of Arrow batches one at a time, for rows that hold much each."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 def packed(values: np.ndarray) -> bytes:
     """Integers as compressed byte planes; small or similar values take little room."""
     values = np.ascontiguousarray(values)
