@@ -198,7 +198,8 @@ def one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: st
     keeper, mark = unused_name(docs, "simhash_keeper"), unused_name(docs, "simhash_print")
     named = groups.where("id = component_id").groupBy(F.col("id").alias(keeper)).agg(F.count("*").alias("n"))
     named = stored(named, "kept-documents")
-    kept = docs.join(named.select(keeper), F.col(id_col) == F.col(keeper), "left_semi")
+    # The kept ids grow with the corpus, so they are dealt out with the documents at any size.
+    kept = docs.join(named.select(keeper).hint("shuffle_hash"), F.col(id_col) == F.col(keeper), "left_semi")
     if not named.where("n > 1").isEmpty():
         kept = kept.dropDuplicates([id_col])
     nameless = groups.where("component_id is null").groupBy("root").agg(F.min("print").alias(mark))
