@@ -31,7 +31,7 @@ OTHER_ZONE = "Otra Zona"
 
 
 def _utc(ts: datetime) -> datetime:
-    return ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
+    return ts.astimezone(timezone.utc) if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
 
 
 @dataclass(frozen=True)
@@ -40,10 +40,11 @@ class PipelineConfig:
 
     ``as_of`` is the instant a build is evaluated at.  It stands in for every
     wall-clock read, so a rebuild over the same history is reproducible.
+    Without ``lookback_days`` the whole history is staged.
     """
 
     as_of: datetime | None = None
-    lookback_days: int = 2
+    lookback_days: int | None = 2
     timezone: str = "America/Mexico_City"
     # Nightly closure, local seconds of day: [closed_from, closed_until).
     closed_from_s: int = 30 * 60

@@ -56,7 +56,7 @@ def _urgency(pct: str, velocity: str) -> Column:
     return round_half_away(F.coalesce(1 - F.col(pct), F.lit(1.0)) * (0.5 + 0.5 * pressure))
 
 
-def _rules() -> list[tuple[str, Column, Column, Column]]:
+def alert_rules() -> list[tuple[str, Column, Column, Column]]:
     """(type, condition, severity, score) of each rule."""
     bikes, docks = F.col("num_bikes_available"), F.col("num_docks_available")
     avail, dock = F.col("availability_pct"), F.col("dock_pct")
@@ -99,7 +99,7 @@ def _alert_struct(alert_type: str, severity: Column, score: Column) -> Column:
 
 
 def _single_rule(latest: DataFrame, alert_type: str) -> DataFrame:
-    for t, cond, severity, score in _rules():
+    for t, cond, severity, score in alert_rules():
         if t == alert_type:
             a = _alert_struct(t, severity, score)
             return latest.filter(F.coalesce(cond, F.lit(False))).select(*ALERT_CONTEXT_COLUMNS, a.alias("_a")).select(
@@ -135,7 +135,7 @@ def union_alerts(latest: DataFrame) -> DataFrame:
     (NULL where a rule does not fire), which ``inline`` turns into rows.
     """
     fired = [
-        F.when(F.coalesce(cond, F.lit(False)), _alert_struct(t, sev, score)) for t, cond, sev, score in _rules()
+        F.when(F.coalesce(cond, F.lit(False)), _alert_struct(t, sev, score)) for t, cond, sev, score in alert_rules()
     ]
     return latest.select(*ALERT_CONTEXT_COLUMNS, F.array_compact(F.array(*fired)).alias("_alerts")).select(
         *ALERT_CONTEXT_COLUMNS, F.inline("_alerts")

@@ -136,6 +136,14 @@ def zone_station_counts(zoned: DataFrame) -> DataFrame:
     return zoned.groupBy(*ZONE_KEYS).agg(*_count_aggs())
 
 
+def zone_low_stations(zoned: DataFrame) -> DataFrame:
+    """Per zone and poll: rows low on bikes and rows low on docks."""
+    return zoned.groupBy("neighborhood_cluster", TS).agg(
+        F.count_if(F.col("is_critically_low_bikes")).alias("stations_low_bikes"),
+        F.count_if(F.col("is_critically_low_docks")).alias("stations_low_docks"),
+    )
+
+
 def zone_availability(zoned: DataFrame) -> DataFrame:
     """Per zone and poll: totals, weighted availability, station mean and minimum."""
     out = zoned.groupBy("neighborhood_cluster", TS).agg(*_availability_aggs())

@@ -37,10 +37,10 @@ DAY_AGO_COLUMNS = [
 KPI_COLUMNS = TOTALS_COLUMNS + DAY_AGO_COLUMNS + ["pipeline_uptime_24h", "is_latest_snapshot"]
 
 
-def system_totals(zoned: DataFrame) -> DataFrame:
+def system_totals(staged: DataFrame) -> DataFrame:
     """Per poll: stations reporting, totals, empty, full and to-rebalance rows,
     and capacity-weighted availability."""
-    out = zoned.groupBy(TS, "ingested_at_cdmx").agg(
+    out = staged.groupBy(TS, "ingested_at_cdmx").agg(
         F.count_distinct("station_id").alias("stations_reporting"),
         F.sum("num_bikes_available").alias("total_bikes_available"),
         F.sum("num_docks_available").alias("total_docks_available"),
@@ -106,14 +106,14 @@ def day_ago_comparison(totals: DataFrame, cfg: PipelineConfig | None = None) ->
     )
 
 
-def system_kpis(zoned: DataFrame, uptime: DataFrame, cfg: PipelineConfig | None = None) -> DataFrame:
+def system_kpis(staged: DataFrame, uptime: DataFrame, cfg: PipelineConfig | None = None) -> DataFrame:
     """The KPI table: totals, day-ago comparison, uptime and latest flag per poll.
 
     ``uptime`` is the one-row result of the ingestion uptime; it is broadcast.
     The per-poll totals (one row per poll) are materialised once, since the
     comparison, the join and the latest flag all read them.
     """
-    totals = materialize(system_totals(zoned))
+    totals = materialize(system_totals(staged))
     compared = day_ago_comparison(totals, cfg)
     out = totals.join(compared, TS, "left").crossJoin(
         F.broadcast(uptime.select(F.col("pipeline_uptime_24h").cast("double").alias("pipeline_uptime_24h")))

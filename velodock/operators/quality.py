@@ -200,16 +200,13 @@ def check_duplicate_empty_alerts(alerts: DataFrame) -> DataFrame:
 def source_freshness(snapshots: DataFrame, cfg: PipelineConfig) -> DataFrame:
     """Age of the newest snapshot at ``as_of``: pass, warn after 30 min, error after 60."""
     newest = snapshots.agg(F.max(TS).alias("max_loaded_at"))
-    age = F.unix_seconds(F.lit(cfg.as_of_utc)) - F.unix_seconds(F.col("max_loaded_at"))
-    return newest.select(
-        "max_loaded_at",
-        age.alias("age_seconds"),
-    ).withColumn(
-        "status",
-        F.when(F.col("age_seconds") > cfg.freshness_error_minutes * 60, "error")
-        .when(F.col("age_seconds") > cfg.freshness_warn_minutes * 60, "warn")
-        .otherwise("pass"),
+    age = (F.unix_micros(F.lit(cfg.as_of_utc)) - F.unix_micros(F.col("max_loaded_at"))) / 1_000_000
+    status = (
+        F.when(age > cfg.freshness_error_minutes * 60, "error")
+        .when(age > cfg.freshness_warn_minutes * 60, "warn")
+        .otherwise("pass")
     )
+    return newest.select("max_loaded_at", age.cast("long").alias("age_seconds"), status.alias("status"))
 
 
 def _velocity_sign_failure() -> Column:

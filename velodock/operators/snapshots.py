@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velodock.functions import round_half_even
+from velodock.operators.staging import DAY_PARTITION
 from velodock.schemas import SNAPSHOT_COLUMNS
 
 TS = "ingested_at_utc"
@@ -38,9 +39,10 @@ def availability_ratios(df: DataFrame) -> DataFrame:
     """Recompute operational capacity and both ratios from the counts.
 
     Capacity is bikes plus docks available; the nominal ``capacity`` is not
-    used.  Negative counts are taken as they are.
+    used.  Negative counts are taken as they are; a capacity too large for a
+    whole number is NULL, as are its ratios.
     """
-    cap = F.col("num_bikes_available") + F.col("num_docks_available")
+    cap = F.try_add(F.col("num_bikes_available"), F.col("num_docks_available"))
     return (
         df.withColumn("total_operational_capacity", cap)
         .withColumn("availability_pct", ratio(F.col("num_bikes_available"), cap))
@@ -88,17 +90,17 @@ def failed_columns() -> Column:
 
 def valid_snapshots(df: DataFrame) -> DataFrame:
     """Keep rows meeting the row contract; a bad row never fails the batch."""
-    return df.filter(is_valid_row())
+    return df.filter(is_valid_row()).drop(DAY_PARTITION)
 
 
 def rejected_snapshots(df: DataFrame) -> DataFrame:
     """Rows breaking the row contract, with the names of the failing columns."""
-    return df.filter(~is_valid_row()).withColumn("failed_columns", failed_columns())
+    return df.filter(~is_valid_row()).drop(DAY_PARTITION).withColumn("failed_columns", failed_columns())
 
 
 def active_stations(df: DataFrame) -> DataFrame:
     """Keep stations that are installed and renting; returning is ignored."""
-    return df.filter(F.col("is_installed") & F.col("is_renting"))
+    return df.filter(F.col("is_installed") & F.col("is_renting")).drop(DAY_PARTITION)
 
 
 def snapshot_summary(valid: DataFrame) -> DataFrame:

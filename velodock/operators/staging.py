@@ -3,7 +3,7 @@ local time grain."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +27,16 @@ def scan_lookback(snapshots: DataFrame, as_of: datetime, days: int = 2) -> DataF
     """Rows with ``as_of - days <= ingested_at_utc <= as_of``, unchanged.
 
     When the history is stored partitioned by UTC day, the same window is
-    also applied to the day column so that whole partitions are pruned.
+    also applied to the day column so that whole partitions are pruned; the
+    day column itself is not returned.
     """
+    if as_of.tzinfo:
+        as_of = as_of.astimezone(timezone.utc)
     start = as_of - timedelta(days=days)
     out = snapshots
     if DAY_PARTITION in snapshots.columns:
         out = out.filter(F.col(DAY_PARTITION).between(F.lit(start.date()), F.lit(as_of.date())))
-    return out.filter(F.col(TS).between(F.lit(start), F.lit(as_of)))
+    return out.filter(F.col(TS).between(F.lit(start), F.lit(as_of))).drop(DAY_PARTITION)
 
 
 def time_grain_columns(tz: str = "America/Mexico_City") -> dict[str, Column]:
@@ -99,7 +102,9 @@ def service_hours(
 def staged_snapshots(snapshots: DataFrame, cfg: PipelineConfig) -> DataFrame:
     """Recent history of active stations in service hours, with time grain,
     rush period and stale-reading flag.  Stale rows are flagged, not dropped."""
-    recent = scan_lookback(snapshots, cfg.as_of_utc, cfg.lookback_days)
+    recent = snapshots
+    if cfg.lookback_days is not None:
+        recent = scan_lookback(snapshots, cfg.as_of_utc, cfg.lookback_days)
     kept = recent.filter(
         F.col("is_installed")
         & F.col("is_renting")

@@ -1,3 +1,4 @@
+-- history: whole
 WITH ${zoned_rows}
 SELECT station_id, hour_of_day,
        CAST(count(*) AS BIGINT) AS polls,

@@ -14,6 +14,7 @@ replay is reproducible.  The session settings ``velodock.asOf`` and
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from velodock.operators import alerts as al
 from velodock.operators import audit as au
 from velodock.operators import health as he
 from velodock.operators import kpis as kp
+from velodock.operators import outcomes as oc
 from velodock.operators import quality as qa
 from velodock.operators import reliability as rl
 from velodock.operators import snapshots as sn
@@ -80,6 +82,17 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.staged_snapshots(snapshots(spark, tables_dir), build_config(spark))
 
 
+def _staged_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows with their zone, for reports that need no velocity and so no station window."""
+    cfg = build_config(spark)
+    return zo.assign_zone(_staged(spark, tables_dir), cfg.zones, cfg.other_zone)
+
+
+def _whole_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All staged rows ever taken, for reports about the history."""
+    return st.staged_snapshots(snapshots(spark, tables_dir), replace(build_config(spark), lookback_days=None))
+
+
 def _prior(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ve.prior_snapshot(_staged(spark, tables_dir))
 
@@ -106,7 +119,7 @@ def _audit(spark: SparkSession, tables_dir: str, cfg: PipelineConfig | None = No
 
 
 def _totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kp.system_totals(_zoned(spark, tables_dir))
+    return kp.system_totals(_staged(spark, tables_dir))
 
 
 def _written_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -273,7 +286,7 @@ def station_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_flow_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ve.station_flow_history(_velocity(spark, tables_dir))
+    return ve.station_flow_history(ve.station_velocity(_whole_history(spark, tables_dir), build_config(spark)))
 
 
 def station_role(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,6 +340,10 @@ def latest_station_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written_table(status_of(_latest(spark, tables_dir)), spark, "latest_station_state")
 
 
+def alert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oc.alert_outcomes(_whole_history(spark, tables_dir), build_config(spark))
+
+
 def dispatch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.dispatch_queue(_alerts(spark, tables_dir), build_config(spark))
 
@@ -339,7 +356,7 @@ def zone_station_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return he.zone_availability(_zoned(spark, tables_dir))
+    return he.zone_availability(_staged_zones(spark, tables_dir))
 
 
 def zone_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,11 +368,11 @@ def zone_health_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def truck_dispatches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return he.truck_dispatches(he.zone_station_counts(_zoned(spark, tables_dir)))
+    return he.truck_dispatches(he.zone_low_stations(_staged_zones(spark, tables_dir)))
 
 
 def system_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return he.system_availability(he.zone_availability(_zoned(spark, tables_dir))).select(
+    return he.system_availability(he.zone_availability(_staged_zones(spark, tables_dir))).select(
         "neighborhood_cluster", TS, "system_availability_pct"
     )
 
@@ -365,7 +382,8 @@ def zone_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return he.zone_daily_health(_zoned(spark, tables_dir))
+    cfg = build_config(spark)
+    return he.zone_daily_health(zo.zoned_stations(ve.station_velocity(_whole_history(spark, tables_dir), cfg), cfg))
 
 
 # System KPIs.
@@ -386,7 +404,7 @@ def flag_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def system_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     cfg = build_config(spark)
     uptime = au.ingestion_uptime(_audit(spark, tables_dir, cfg), cfg)
-    return _written_table(kp.system_kpis(_zoned(spark, tables_dir), uptime, cfg), spark, "system_kpis")
+    return _written_table(kp.system_kpis(_staged(spark, tables_dir), uptime, cfg), spark, "system_kpis")
 
 
 # Ingestion audit.

@@ -105,7 +105,7 @@ def marts_from_zoned(
         "latest_station_state": latest_station_state(zoned, latest_ts),
         "zone_health": zone_health(zoned),
         "ingestion_audit": audit,
-        "system_kpis": system_kpis(zoned, ingestion_uptime(audit, cfg), cfg),
+        "system_kpis": system_kpis(staged, ingestion_uptime(audit, cfg), cfg),
     }
 
 

@@ -219,6 +219,11 @@ def _flag(text: Column) -> Column:
     return F.when(text.isin("1", "true"), F.lit(True)).when(text.isin("0", "false"), F.lit(False))
 
 
+def _instant(epoch: str) -> Column:
+    """UTC instant of epoch seconds; NULL outside the years 1 to 9999, as for an epoch in microseconds."""
+    return F.timestamp_seconds(F.when(F.col(epoch).between(-62_135_596_800, 253_402_300_799), F.col(epoch)))
+
+
 def conform_snapshot(rows: DataFrame, threshold: float = 0.10, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed 21-column snapshot rows from parsed, enriched status rows.
 
@@ -241,8 +246,8 @@ def conform_snapshot(rows: DataFrame, threshold: float = 0.10, keep: tuple[str,
         _flag(F.col("is_installed")).alias("is_installed"),
         _flag(F.col("is_renting")).alias("is_renting"),
         _flag(F.col("is_returning")).alias("is_returning"),
-        F.timestamp_seconds("last_reported").alias("station_last_reported_utc"),
-        F.timestamp_seconds("last_updated").alias("feed_last_updated_utc"),
+        _instant("last_reported").alias("station_last_reported_utc"),
+        _instant("last_updated").alias("feed_last_updated_utc"),
         F.col(TS),
     )
     return critical_flags(availability_ratios(typed), threshold).select(*keep, *SNAPSHOT_COLUMNS)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +56,18 @@ def export_snapshots(df: DataFrame, path: str) -> DataFrame:
     """Write each poll's rows to its own folder named by its compact UTC stamp.
 
     Folders are ``stamp=<yyyyMMdd'T'HHmmss'Z'>`` under ``path``; reading one
-    back gives that poll's rows with the 21 snapshot columns.  Returns one
+    back gives that poll's rows with the 21 snapshot columns.  Exporting a
+    poll again replaces its folder and leaves other polls alone.  Returns one
     row per poll: time, stamp and row count.
     """
     stamped = df.select(*SNAPSHOT_COLUMNS).withColumn("stamp", utc_stamp(TS))
-    stamped.sortWithinPartitions("stamp", "station_id").write.mode("append").partitionBy("stamp").parquet(path)
+    (
+        stamped.sortWithinPartitions("stamp", "station_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("stamp")
+        .parquet(path)
+    )
     spark = df.sparkSession
     written = spark.read.parquet(path)
     return written.groupBy(TS, "stamp").agg(F.count(F.lit(1)).alias("rows"))
@@ -68,11 +76,17 @@ def export_snapshots(df: DataFrame, path: str) -> DataFrame:
 def archive_payloads(landed: DataFrame, path: str) -> DataFrame:
     """Archive landed raw documents as JSON lines, partitioned by feed.
 
-    Payloads are kept as text, byte for byte, unparsable ones included.
-    Returns the documents archived per feed, read back from the archive.
+    Payloads are kept as text, byte for byte, unparsable ones included.  A
+    document whose key is in the archive already is not written again, and
+    nothing archived is ever replaced.  Returns the documents archived per
+    feed, read back from the archive.
     """
+    fresh = landed.dropDuplicates(["object_key"])
+    if _has_files(landed.sparkSession, path):
+        known = read_archive(landed.sparkSession, path).select("object_key")
+        fresh = fresh.join(known, "object_key", "left_anti")
     (
-        landed.select(*[f.name for f in FEED_PAYLOAD_SCHEMA.fields])
+        fresh.select(*[f.name for f in FEED_PAYLOAD_SCHEMA.fields])
         .sortWithinPartitions("feed", TS)
         .write.mode("append")
         .partitionBy("feed")
@@ -83,6 +97,16 @@ def archive_payloads(landed: DataFrame, path: str) -> DataFrame:
     return back.groupBy("feed").agg(F.count(F.lit(1)).alias("documents"))
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """Whether an earlier run left a folder at ``path``, in any store that Spark reads."""
+    try:
+        return bool(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").head(1))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Landed documents as kept by ``archive_payloads``."""
     return (
@@ -116,7 +140,9 @@ def replace_table(
     laid = df.withColumn(partition_name, part)
     seen = Observation("table")
     observed = laid.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.sortWithinPartitions(partition_name, *cluster_by).write.mode("overwrite").partitionBy(
+    # Static mode also clears partitions that the new rows lack, whatever the session's setting.
+    whole = {"partitionOverwriteMode": "static"}
+    observed.sortWithinPartitions(partition_name, *cluster_by).write.mode("overwrite").options(**whole).partitionBy(
         partition_name
     ).parquet(path)
     rows = int(seen.get["rows"])

@@ -5,7 +5,8 @@ The SQL reads the stored tables registered as views under their own names.
 Shared CTE chains live in ``<name>.cte.sql`` and are spliced in as
 ``${name}``; ``${r4(expr)}`` expands to the four-place half-away rounding
 used by the operators; ``${as_of}`` is the build instant, or the incident
-check instant when the file starts with ``-- as_of: incidents``.
+check instant when the file starts with ``-- as_of: incidents``.  A file that
+starts with ``-- history: whole`` reads the history without a lookback.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ def _fragments() -> dict[str, str]:
 def render_sql(text: str) -> str:
     """Expand shared CTEs, rounding and instants in one SQL text."""
     which = "incidents" if text.startswith("-- as_of: incidents") else "build"
+    if text.startswith("-- history: whole"):
+        return _render(text, _fragments(), "9999-01-01 00:00:00+00", lookback_days=10_000_000)
     return _render(text, _fragments(), _instants()[which])
 
 
