@@ -1,6 +1,6 @@
 """Vectorised word handling over Arrow text columns.
 
-Texts are handled as UTF-8 bytes, about a megabyte at a time, cut between
+Texts are handled as UTF-8 bytes, a quarter of a megabyte at a time, cut between
 documents.  Words are runs of bytes other than the six ASCII white-space
 characters; a word's 64-bit hash comes from running sums over the bytes, so
 no Python object is made per word.
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 _U = np.uint64
 _STEP, _WORD_STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
