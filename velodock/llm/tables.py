@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,26 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Largest number of rows of a side that is sent whole to every task.
 BROADCAST_ROWS = 100_000
 
+#: Bytes of a batch of rows sent to a Python worker, beyond which the next batch starts.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python workers in small batches in the jobs started inside.
+
+    A batch is held several times over, in the executor and in its worker, so
+    its size decides how much memory an executor needs beside its heap.  A
+    longer text is a batch of its own.  The session's own setting returns after.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -26,7 +49,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     of the scratch folder clears it, since results are read lazily from them.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
