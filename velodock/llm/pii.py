@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from velodock.llm.tables import small_batches, stored
+from velodock.llm.tables import row_batches, stored
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 LABELERS = ("shape", "checksum", "wordlist", "context")
@@ -168,7 +168,7 @@ def train_span_classifier(found: DataFrame) -> list[int]:
     Only the counts of each code leave the executors: there are at most
     405, whatever the size of the corpus.
     """
-    with small_batches(found.sparkSession):
+    with row_batches(found.sparkSession):
         counts = found.select(F.explode("spans").alias("s")).groupBy("s.code").agg(F.count("*").alias("n")).toPandas()
     table = pd.DataFrame([(_code(k, v), k, np.array(v)) for k in range(len(KINDS)) for v in product((-1, 0, 1), repeat=len(LABELERS))], columns=["code", "kind", "votes"])
     table = table.merge(counts, on="code", how="left").fillna({"n": 0})

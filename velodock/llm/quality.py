@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from velodock.llm.tables import small_batches, small_side, stored
+from velodock.llm.tables import row_batches, small_side, stored
 from velodock.llm.words import LOWER, mix, text_pieces, word_hashes, word_spans
 
 FAULTS = ("poor", "toxic")
@@ -174,7 +174,7 @@ def train_evidence(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             x = text_features(batch.column("text"), lists)
             yield pa.record_batch([pa.array(list(x), pa.list_(pa.float64())), *[batch.column(f) for f in FAULTS]], names=["x", *FAULTS])
 
-    with small_batches(sample.sparkSession):
+    with row_batches(sample.sparkSession):
         rows = sample.mapInArrow(features, "x array<double>, " + ", ".join(f"{f} int" for f in FAULTS)).toPandas()
     x = np.stack(rows["x"].to_numpy()) if len(rows) else np.zeros((0, N_SHAPES + 2 * len(FAULTS)))
     mean, scale = (x.mean(axis=0), x.std(axis=0) + 1e-6) if len(rows) else (np.zeros(x.shape[1]), np.ones(x.shape[1]))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velodock.llm.fm_index import FMIndex
-from velodock.llm.tables import stored
+from velodock.llm.tables import BLOCK_BATCH_BYTES, stored
 from velodock.llm.words import IS_SPACE, gram_hashes, packed, rows_of, run_hashes, text_pieces, unpacked, word_hashes, word_spans
 
 BLOCK_BYTES = 2 << 20
@@ -192,7 +192,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
         raise ValueError(f"window must be at least {SEED} words")
     read = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
     blocks = read.mapInArrow(_blocks, "ids array<string>, lengths binary, text binary").withColumn("block", F.monotonically_increasing_id())
-    blocks = stored(blocks, "word-blocks")
+    blocks = stored(blocks, "word-blocks", BLOCK_BATCH_BYTES)
     size = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
     counters = max(8, -(-size // (2 * COUNTER_WORDS)))
 

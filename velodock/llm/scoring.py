@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velodock.llm.tables import stored
+from velodock.llm.tables import BLOCK_BATCH_BYTES, stored
 from velodock.llm.words import LOWER, mix, packed, rows_of, text_pieces, unpacked, word_hashes, word_spans
 
 BLOCK_BYTES = 2 << 20
@@ -161,7 +161,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     fold = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 10, F.lit(2)).cast("int")
     read = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), fold.alias("fold"))
-    blocks = stored(read.mapInArrow(_blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    blocks = stored(read.mapInArrow(_blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id()), "token-blocks", BLOCK_BATCH_BYTES)
     size = blocks.agg(F.sum(F.length("tokens"))).first()[0] or 0
     counters = max(8, -(-size // (2 * COUNTER_TOKENS)))
     answers = _questions(blocks, counters).groupBy("counter").applyInArrow(_count, "counter long, block long, word_counts binary, pair_counts binary, vocabulary long, tokens long")

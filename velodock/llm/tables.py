@@ -16,21 +16,22 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Largest number of rows of a side that is sent whole to every task.
 BROADCAST_ROWS = 100_000
 
-#: Bytes of a batch of rows sent to a Python worker, beyond which the next batch starts.
-BATCH_BYTES = 4 << 20
+#: Bytes of a batch of rows sent to a Python worker, beyond which the next batch starts;
+#: larger where a worker joins the texts of a batch to blocks, so that the blocks fill.
+BATCH_BYTES, BLOCK_BATCH_BYTES = 4 << 20, 64 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Send texts to Python workers in small batches in the jobs started inside.
+def row_batches(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> Iterator[None]:
+    """Send rows to Python workers in batches of about ``batch_bytes`` in the jobs started inside.
 
     A batch is held several times over, in the executor and in its worker, so
     its size decides how much memory an executor needs beside its heap.  A
     longer text is a batch of its own.  The session's own setting returns after.
     """
     before = spark.conf.get(_BATCH_SETTING)
-    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    spark.conf.set(_BATCH_SETTING, str(batch_bytes))
     try:
         yield
     finally:
@@ -41,7 +42,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back.
 
     Later steps then start from files that every executor can read, so a lost
@@ -49,7 +50,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     of the scratch folder clears it, since results are read lazily from them.
     """
     path = new_run_dir(df.sparkSession, name)
-    with small_batches(df.sparkSession):
+    with row_batches(df.sparkSession, batch_bytes):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
