@@ -1,15 +1,6 @@
 -- history: whole
 WITH ${zoned_rows},
-banks AS (
-    SELECT DISTINCT station_id, ingested_at_utc, num_bikes_available, num_bikes_disabled, num_docks_available,
-           num_docks_disabled, station_last_reported_utc
-    FROM staged
-),
-sums AS (
-    SELECT station_id, ingested_at_utc, CAST(sum(num_bikes_available) AS BIGINT) AS bikes,
-           CAST(sum(num_docks_available) AS BIGINT) AS docks
-    FROM banks GROUP BY ALL
-),
+${station_readings},
 readings AS (
     SELECT *, epoch_us(ingested_at_utc) AS us,
            CASE WHEN bikes + docks <> 0 THEN round_even(CAST(bikes AS DOUBLE) / (bikes + docks) * 10000.0, 0) / 10000.0 END AS pct,

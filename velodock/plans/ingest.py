@@ -7,6 +7,11 @@
 * ``replay_ingest`` re-runs ingestion from the raw archive.
 * ``local_extract_run`` validates polls, reports them and exports each
   poll's valid rows.
+* ``repair_history`` fills missing station information of a history, drops
+  repeated rows and quarantines what stays invalid.
+
+The checked rows are written once to the shared scratch folder; every output
+of a run reads them from there, so documents are parsed and joined once.
 """
 
 from __future__ import annotations
@@ -21,9 +26,11 @@ from velodock.operators.snapshots import (
     fullest_stations,
     is_valid_row,
 )
+from velodock.operators.stations import fill_station_information
 from velodock.schemas import SNAPSHOT_COLUMNS
 from velodock.sources.feeds import enriched_snapshots, missing_feed_columns
 from velodock.sources.sinks import append_snapshots, export_snapshots, read_archive, utc_day
+from velodock.workspace import write_once
 
 TS = "ingested_at_utc"
 DOC = ("object_key", "system_id")
@@ -31,16 +38,20 @@ DOC = ("object_key", "system_id")
 
 def _checked_rows(landed: DataFrame, threshold: float) -> DataFrame:
     rows = enriched_snapshots(landed, threshold, keep=DOC)
-    return rows.withColumn("_valid", is_valid_row())
+    return write_once(rows.withColumn("_valid", is_valid_row()), "checked-rows")
 
 
-def quarantine(rejected_rows: DataFrame, rejected_docs: DataFrame, path: str) -> None:
-    """Append rejected rows (with failed columns and a reason) and rejected
-    documents (with the missing fields) under ``path``."""
+def _quarantine_rows(rejected_rows: DataFrame, path: str) -> None:
     rows = rejected_rows.withColumn("failed_columns", failed_columns()).withColumn(
         "reason", F.concat(F.lit("invalid: "), F.array_join("failed_columns", ", "))
     )
     rows.withColumn("ingest_date", utc_day(TS)).write.mode("append").partitionBy("ingest_date").parquet(f"{path}/rows")
+
+
+def quarantine(rejected_rows: DataFrame, rejected_docs: DataFrame, path: str) -> None:
+    """Append rejected rows (with failed columns and a reason) and rejected
+    documents (with the missing fields) under ``path``."""
+    _quarantine_rows(rejected_rows, path)
     docs = rejected_docs.groupBy("object_key", "feed").agg(F.sort_array(F.collect_list("field")).alias("missing_fields"))
     docs.write.mode("append").parquet(f"{path}/documents")
 
@@ -51,17 +62,13 @@ def scheduled_ingest(
     """Append the valid snapshot rows of the landed status documents to the
     history; quarantine invalid rows and rejected documents.
 
-    Returns exactly the appended rows, in snapshot column order.  The checked
-    rows are persisted so the documents are parsed once for both outputs.
+    Returns exactly the appended rows, in snapshot column order.
     """
-    checked = _checked_rows(landed, threshold).persist()
-    try:
-        valid = checked.filter("_valid").select(*SNAPSHOT_COLUMNS)
-        append_snapshots(valid, history_path)
-        quarantine(checked.filter("NOT _valid").select(*DOC, *SNAPSHOT_COLUMNS), missing_feed_columns(landed), quarantine_path)
-    finally:
-        checked.unpersist()
-    return _checked_rows(landed, threshold).filter("_valid").select(*SNAPSHOT_COLUMNS)
+    checked = _checked_rows(landed, threshold)
+    valid = checked.filter("_valid").select(*SNAPSHOT_COLUMNS)
+    append_snapshots(valid, history_path)
+    quarantine(checked.filter("NOT _valid").select(*DOC, *SNAPSHOT_COLUMNS), missing_feed_columns(landed), quarantine_path)
+    return valid
 
 
 def triggered_ingest(
@@ -115,18 +122,27 @@ def local_extract_run(landed: DataFrame, out_dir: str, k: int = 5, threshold: fl
     """Validate each accepted status document as a poll, export its valid rows
     by UTC stamp, write its emptiest and fullest stations, and return the
     per-poll summary keyed by document."""
-    checked = _checked_rows(landed, threshold).persist()
-    try:
-        valid = checked.filter("_valid")
-        export_snapshots(valid.select(*SNAPSHOT_COLUMNS), f"{out_dir}/export")
-        emptiest_stations(valid, k, key="object_key").write.mode("overwrite").parquet(f"{out_dir}/emptiest")
-        fullest_stations(valid, k, key="object_key").write.mode("overwrite").parquet(f"{out_dir}/fullest")
-    finally:
-        checked.unpersist()
     valid = _checked_rows(landed, threshold).filter("_valid")
+    export_snapshots(valid.select(*SNAPSHOT_COLUMNS), f"{out_dir}/export")
+    emptiest_stations(valid, k, key="object_key").write.mode("overwrite").parquet(f"{out_dir}/emptiest")
+    fullest_stations(valid, k, key="object_key").write.mode("overwrite").parquet(f"{out_dir}/fullest")
     return valid.groupBy("object_key", TS).agg(
         F.count(F.lit(1)).alias("stations"),
         F.count_if(~F.col("is_installed") | ~F.col("is_renting")).alias("offline"),
         F.count_if(F.col("is_critically_low_bikes")).alias("low_bikes"),
         F.count_if(F.col("is_critically_low_docks")).alias("low_docks"),
     )
+
+
+def repair_history(history: DataFrame, versions: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
+    """Write the repaired history to ``history_path`` by UTC day; return its rows.
+
+    Missing station information is filled in first, then repeated rows count
+    once, and rows that stay invalid go to ``quarantine_path`` with reasons.
+    Repairing the result again changes nothing.
+    """
+    checked = write_once(fill_station_information(history, versions).withColumn("_valid", is_valid_row()), "repaired-rows")
+    valid = checked.filter("_valid").select(*SNAPSHOT_COLUMNS)
+    append_snapshots(valid, history_path)
+    _quarantine_rows(checked.filter("NOT _valid").select(*SNAPSHOT_COLUMNS), quarantine_path)
+    return valid

@@ -25,11 +25,13 @@ from velodock.operators import alerts as al
 from velodock.operators import audit as au
 from velodock.operators import health as he
 from velodock.operators import kpis as kp
+from velodock.operators import outages as ou
 from velodock.operators import outcomes as oc
 from velodock.operators import quality as qa
 from velodock.operators import reliability as rl
 from velodock.operators import snapshots as sn
 from velodock.operators import staging as st
+from velodock.operators import stations as sa
 from velodock.operators import velocity as ve
 from velodock.operators import zones as zo
 from velodock.operators.status import station_status as status_of
@@ -344,6 +346,14 @@ def alert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return oc.alert_outcomes(_whole_history(spark, tables_dir), build_config(spark))
 
 
+def stock_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ou.stock_outages(oc.station_readings(_whole_history(spark, tables_dir)))
+
+
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sa.station_history(info_versions(spark, tables_dir))
+
+
 def dispatch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return al.dispatch_queue(_alerts(spark, tables_dir), build_config(spark))
 
@@ -572,3 +582,7 @@ def replay_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def local_extract_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ing.local_extract_run(landed(spark, tables_dir), new_run_dir(spark, "extract"))
 
+
+def repair_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "repair")
+    return ing.repair_history(snapshots(spark, tables_dir), info_versions(spark, tables_dir), f"{run}/history", f"{run}/quarantine")
