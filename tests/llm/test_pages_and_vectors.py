@@ -70,3 +70,11 @@ def test_linked_vectors_match_brute_force(spark):
     found = {r["id"]: (r["n_links"], r["component_id"]) for r in groups.collect()}
     assert found == want and recall_of_links(table, groups) == 1.0
     assert near_vector_groups(table.limit(0)).count() == 0
+
+
+def test_many_equal_vectors_are_one_group(spark):
+    pick = np.random.default_rng(8)
+    same = pick.standard_normal(64).tolist()
+    rows = [(i, pick.standard_normal(64).tolist() if i % 2 else same, "x", 0) for i in range(1400)]
+    groups = near_vector_groups(spark.createDataFrame(rows, VECTORS)).where("id % 2 = 0")
+    assert {(r["n_links"], r["component_id"]) for r in groups.select("n_links", "component_id").distinct().collect()} == {(699, 0)}

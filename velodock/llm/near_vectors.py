@@ -74,7 +74,8 @@ def _start(vectors: DataFrame, n: int, kind: type, keep: int, trees: int) -> Dat
 
     dealt = stored(vectors.mapInArrow(sides, "side long, id long, vector binary"), "sides")
     parts = dealt.groupBy("side").agg(F.ceil(F.count("*") / (4 * START_GROUP)).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")
+    # Sides are named by tree, so each tree splits a crowded side in its own way and the pieces mix.
+    part = F.pmod(F.xxhash64("id", "side"), F.col("parts")).alias("part")
     groups = dealt.join(parts, "side").groupBy("side", part).agg(F.collect_list(F.struct("id", "vector")).alias("members"))
     return _best_lists(_meet(groups, kind, keep), keep)
 
@@ -92,11 +93,14 @@ def _refine(lists: DataFrame, vectors: DataFrame, kind: type, keep: int) -> Data
 
 
 def _group_links(members: DataFrame, vectors: DataFrame, kind: type, threshold: float) -> DataFrame:
-    """(id, n_links): links of each member of each linked group, counted block against block."""
+    """(id, n_links): links of each member of each linked group, counted block against block.
+
+    A vector counts for its ``copies``, its own other copies included.
+    """
     sizes = stored(members.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "group-sizes")
     placed = members.join(sizes, "label").select("label", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("own"), F.col("node").alias("id"))
     placed = stored(placed.join(vectors, "id"), "group-vectors")
-    held = placed.groupBy("label", F.col("own").alias("held_block")).agg(F.collect_list(F.struct("id", "vector")).alias("held"))
+    held = placed.groupBy("label", F.col("own").alias("held_block")).agg(F.collect_list(F.struct("id", "vector", "copies")).alias("held"))
     asked = placed.groupBy("label", F.col("own").alias("asked_block")).agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +111,7 @@ def _group_links(members: DataFrame, vectors: DataFrame, kind: type, threshold:
                 close = _unit([m["vector"] for m in asked], kind) @ _unit([m["vector"] for m in held], kind).T >= threshold
                 same = np.array([m["id"] for m in asked])[:, None] == np.array([m["id"] for m in held])
                 ids += [m["id"] for m in asked]
-                links += (close & ~same).sum(axis=1).tolist()
+                links += ((close | same) @ np.array([m["copies"] for m in held]) - same.sum(axis=1)).tolist()
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(links, pa.int64())], names=["id", "n"])
 
     counted = asked.join(held, "label").select("asked", "held").mapInArrow(count, "id long, n long")
@@ -127,7 +131,9 @@ def near_vector_groups(
     which also end when fewer than one list in a thousand gains a link.
     """
     kind = vector_type(df, vector_col)
-    vectors = stored(usable_vectors(df, id_col, vector_col), "vectors")
+    named = stored(usable_vectors(df, id_col, vector_col), "named-vectors")
+    # Equal vectors are compared once, under their smallest id.
+    vectors = stored(named.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     n = vectors.count()
     lists = stored(_start(vectors, n, kind, keep, trees), "neighbours")
     linked = F.size(F.filter("near", lambda x: x["far"] <= -threshold))
@@ -141,7 +147,10 @@ def near_vector_groups(
     links = lists.select(F.col("id").alias("a"), F.explode("near").alias("x")).where(F.col("x.far") <= -threshold)
     members = stored(component_labels(links.select("a", F.col("x.id").alias("b"))), "groups")
     counts = _group_links(members, vectors, kind, threshold).withColumnRenamed("id", "of")
-    found = stored(members.join(counts, F.col("node") == F.col("of")).select("node", "label", "n_links"), "group-links")
+    grouped = members.join(counts, F.col("node") == F.col("of")).select("node", "label", "n_links")
+    each = vectors.join(grouped, F.col("id") == F.col("node"), "left")
+    each = stored(each.select("vector", F.coalesce("label", "id").alias("label"), F.coalesce("n_links", F.col("copies") - 1).alias("n_links")), "vector-links")
+    found = stored(named.join(each, "vector").select(F.col("id").alias("node"), "label", "n_links"), "group-links")
     own = df.select(F.col(id_col).cast("long").alias("id"))
     joined = own.join(found, F.col("id") == F.col("node"), "left")
     label = F.coalesce("label", "id")
