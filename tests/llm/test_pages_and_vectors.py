@@ -78,3 +78,12 @@ def test_many_equal_vectors_are_one_group(spark):
     rows = [(i, pick.standard_normal(64).tolist() if i % 2 else same, "x", 0) for i in range(1400)]
     groups = near_vector_groups(spark.createDataFrame(rows, VECTORS)).where("id % 2 = 0")
     assert {(r["n_links"], r["component_id"]) for r in groups.select("n_links", "component_id").distinct().collect()} == {(699, 0)}
+
+
+def test_links_between_crowds_join_them(spark):
+    pick = np.random.default_rng(9)
+    one, two = np.linalg.qr(pick.standard_normal((64, 2)))[0].T
+    centres = one, 0.97 * one + np.sqrt(1 - 0.97**2) * two
+    rows = [(i, (centres[i % 2] + 1e-4 * pick.standard_normal(64)).tolist(), "x", 0) for i in range(40)]
+    found = near_vector_groups(spark.createDataFrame(rows, VECTORS)).collect()
+    assert len(found) == 40 and {(r["n_links"], r["component_id"]) for r in found} == {(39, 0)}

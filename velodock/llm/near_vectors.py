@@ -2,9 +2,11 @@
 
 Every vector starts with neighbours from a few random partitions and then
 meets its neighbours' neighbours, keeping the best, until the lists settle.
-Pairs at or above the threshold are links.  A list full of links may hide
-more of them, so each linked group is compared as a whole, in blocks, which
-gives every vector's exact number of links within its group.
+Pairs at or above the threshold are links.  A list keeps the nearest links and
+the nearest vectors short of a link apart, so that a crowd of close copies does
+not hide the next group, and every link seen in a comparison joins its two ends,
+whether or not a list has room for it.  Each linked group is then compared as a
+whole, in blocks, which gives every vector's exact number of links.
 """
 
 from __future__ import annotations
@@ -30,12 +32,28 @@ def _unit(rows: list[bytes], kind: type) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _meet(groups: DataFrame, kind: type, keep: int) -> DataFrame:
-    """(id, ids, cosines): for each member of each group, its ``keep`` nearest other members."""
+def _joined(close: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links, the first row that it reaches."""
+    first = np.arange(len(close))
+    close = close | np.eye(len(close), dtype=bool)
+    while True:
+        least = np.where(close, first, len(close)).min(axis=1)
+        least = least[least]
+        if (least == first).all():
+            return first
+        first = least
+
+
+def _meet(groups: DataFrame, kind: type, keep: int, threshold: float) -> DataFrame:
+    """(id, ids, cosines, joined) for each member of each group.
+
+    The ids are its ``keep`` nearest links and ``keep`` nearest others, and
+    ``joined`` holds one member that it reaches by links within the group.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, near, cosines = [], [], []
+            names, near, cosines, joined = [], [], [], []
             for members in batch.column("members"):
                 members = {m["id"]: m["vector"] for m in members.as_py()}
                 ids, x = np.array([*members]), _unit([*members.values()], kind)
@@ -43,22 +61,30 @@ def _meet(groups: DataFrame, kind: type, keep: int) -> DataFrame:
                     continue
                 cosine = x @ x.T
                 np.fill_diagonal(cosine, -np.inf)
-                best = np.argsort(-cosine, axis=1, kind="stable")[:, : min(keep, len(ids) - 1)]
+                close = cosine >= threshold
+                order = np.argsort(-cosine, axis=1, kind="stable")[:, :-1]
+                for i, (row, links) in enumerate(zip(order, close.sum(axis=1))):
+                    best = np.concatenate((row[: min(keep, links)], row[links : links + keep]))
+                    near.append(ids[best])
+                    cosines.append(cosine[i, best])
                 names += ids.tolist()
-                near += ids[best].tolist()
-                cosines += np.take_along_axis(cosine, best, axis=1).tolist()
-            yield pa.record_batch([pa.array(names, pa.int64()), pa.array(near, pa.list_(pa.int64())), pa.array(cosines, pa.list_(pa.float64()))], names=["id", "ids", "cosines"])
+                joined += [[end] if end != own else [] for own, end in zip(ids.tolist(), ids[_joined(close | close.T)].tolist())]
+            columns = [pa.array(names, pa.int64()), pa.array(near, pa.list_(pa.int64())), pa.array(cosines, pa.list_(pa.float64())), pa.array(joined, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, names=["id", "ids", "cosines", "joined"])
 
-    return groups.mapInArrow(compare, "id long, ids array<long>, cosines array<double>")
+    return groups.mapInArrow(compare, "id long, ids array<long>, cosines array<double>, joined array<long>")
 
 
-def _best_lists(found: DataFrame, keep: int) -> DataFrame:
-    """(id, near): the nearest ``keep`` of all neighbours found, nearest first."""
+def _best_lists(found: DataFrame, keep: int, threshold: float) -> DataFrame:
+    """(id, near, joined): the nearest ``keep`` links and ``keep`` others found, nearest first, and all ends joined."""
     each = F.transform(F.arrays_zip("ids", "cosines"), lambda x: F.struct((-F.round(x["cosines"], 12)).alias("far"), x["ids"].alias("id")))
-    return found.groupBy("id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(each)))), 1, keep).alias("near"))
+    near = F.array_sort(F.array_distinct(F.flatten(F.collect_list(each))))
+    lists = found.groupBy("id").agg(near.alias("near"), F.array_distinct(F.flatten(F.collect_list("joined"))).alias("joined"))
+    links, others = F.filter("near", lambda x: x["far"] <= -threshold), F.filter("near", lambda x: x["far"] > -threshold)
+    return lists.select("id", F.concat(F.slice(links, 1, keep), F.slice(others, 1, keep)).alias("near"), "joined")
 
 
-def _start(vectors: DataFrame, n: int, kind: type, keep: int, trees: int) -> DataFrame:
+def _start(vectors: DataFrame, n: int, kind: type, keep: int, threshold: float, trees: int) -> DataFrame:
     """First lists, from groups on the same sides of random planes; large groups are split by hash."""
     planes = max(1, ceil(log2(max(2.0, n / START_GROUP))))
 
@@ -77,10 +103,10 @@ def _start(vectors: DataFrame, n: int, kind: type, keep: int, trees: int) -> Dat
     # Sides are named by tree, so each tree splits a crowded side in its own way and the pieces mix.
     part = F.pmod(F.xxhash64("id", "side"), F.col("parts")).alias("part")
     groups = dealt.join(parts, "side").groupBy("side", part).agg(F.collect_list(F.struct("id", "vector")).alias("members"))
-    return _best_lists(_meet(groups, kind, keep), keep)
+    return _best_lists(_meet(groups, kind, keep, threshold), keep, threshold)
 
 
-def _refine(lists: DataFrame, vectors: DataFrame, kind: type, keep: int) -> DataFrame:
+def _refine(lists: DataFrame, vectors: DataFrame, kind: type, keep: int, threshold: float) -> DataFrame:
     """Lists after everyone has met the neighbours of its neighbours, in both directions."""
     edges = lists.select("id", F.explode("near.id").alias("other"))
     both = stored(edges.union(edges.select("other", "id")).distinct().toDF("centre", "id"), "meetings")
@@ -88,8 +114,8 @@ def _refine(lists: DataFrame, vectors: DataFrame, kind: type, keep: int) -> Data
     parts = both.groupBy("centre").agg(F.ceil(F.count("*") / MEETING).alias("parts"))
     guests = both.join(parts, "centre").select("centre", F.pmod(F.xxhash64("id", "centre"), F.col("parts")).alias("part"), "id")
     met = guests.join(vectors, "id").groupBy("centre", "part").agg(F.collect_list(F.struct("id", "vector")).alias("members"))
-    old = lists.select("id", F.col("near.id").alias("ids"), F.transform("near", lambda x: -x["far"]).alias("cosines"))
-    return _best_lists(_meet(met, kind, keep).union(old), keep)
+    old = lists.select("id", F.col("near.id").alias("ids"), F.transform("near", lambda x: -x["far"]).alias("cosines"), "joined")
+    return _best_lists(_meet(met, kind, keep, threshold).union(old), keep, threshold)
 
 
 def _group_links(members: DataFrame, vectors: DataFrame, kind: type, threshold: float) -> DataFrame:
@@ -127,7 +153,7 @@ def near_vector_groups(
     ``threshold``.  Vectors that are null, zero or hold null or non-finite
     numbers link with nothing and are their own group, as is a null id.  Rows
     that repeat an id are one vector, returned as often as it comes.  ``keep``
-    is the length of a neighbour list and ``rounds`` limits the refinements,
+    is the length of each part of a neighbour list and ``rounds`` limits the refinements,
     which also end when fewer than one list in a thousand gains a link.
     """
     kind = vector_type(df, vector_col)
@@ -135,17 +161,16 @@ def near_vector_groups(
     # Equal vectors are compared once, under their smallest id.
     vectors = stored(named.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     n = vectors.count()
-    lists = stored(_start(vectors, n, kind, keep, trees), "neighbours")
+    lists = stored(_start(vectors, n, kind, keep, threshold, trees), "neighbours")
     linked = F.size(F.filter("near", lambda x: x["far"] <= -threshold))
     before = lists.agg(F.sum(linked)).first()[0] or 0
     for _ in range(rounds if n else 0):
-        lists = stored(_refine(lists, vectors, kind, keep), "neighbours")
+        lists = stored(_refine(lists, vectors, kind, keep, threshold), "neighbours")
         after = lists.agg(F.sum(linked)).first()[0] or 0
         if after - before < n / 1000:
             break
         before = after
-    links = lists.select(F.col("id").alias("a"), F.explode("near").alias("x")).where(F.col("x.far") <= -threshold)
-    members = stored(component_labels(links.select("a", F.col("x.id").alias("b"))), "groups")
+    members = stored(component_labels(lists.select(F.col("id").alias("a"), F.explode("joined").alias("b"))), "groups")
     counts = _group_links(members, vectors, kind, threshold).withColumnRenamed("id", "of")
     grouped = members.join(counts, F.col("node") == F.col("of")).select("node", "label", "n_links")
     each = vectors.join(grouped, F.col("id") == F.col("node"), "left")
