@@ -87,3 +87,14 @@ def test_links_between_crowds_join_them(spark):
     rows = [(i, (centres[i % 2] + 1e-4 * pick.standard_normal(64)).tolist(), "x", 0) for i in range(40)]
     found = near_vector_groups(spark.createDataFrame(rows, VECTORS)).collect()
     assert len(found) == 40 and {(r["n_links"], r["component_id"]) for r in found} == {(39, 0)}
+
+
+def test_single_pairs_are_found_from_few_partitions(spark):
+    pick = np.random.default_rng(10)
+    x, y = pick.standard_normal((2, 2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.955 * x + np.sqrt(1 - 0.955**2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), "x", 0) for i, v in enumerate(np.concatenate((x, y)))]
+    found = near_vector_groups(spark.createDataFrame(rows, VECTORS), trees=1, rounds=1)
+    assert found.where("n_links = 1 and component_id = id % 2000").count() == 4000

@@ -6,13 +6,16 @@ Pairs at or above the threshold are links.  A list keeps the nearest links and
 the nearest vectors short of a link apart, so that a crowd of close copies does
 not hide the next group, and every link seen in a comparison joins its two ends,
 whether or not a list has room for it.  Each linked group is then compared as a
-whole, in blocks, which gives every vector's exact number of links.
+whole, in blocks, which gives every vector's exact number of links.  An audit
+compares sampled vectors with all others, and the descent starts again from new
+partitions as long as it finds a link between two groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log2
+from itertools import count as count_up
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,13 @@ from velodock.llm.vectors import unpack_vectors, usable_vectors, vector_type
 #: Vectors compared at once: in a starting partition, around a common neighbour, and of a linked group.
 START_GROUP, MEETING, BLOCK = 128, 48, 512
 
+#: Share of pairs at the threshold that the starting partitions may part, and most partitions of one descent.
+PARTED, MOST_TREES = 0.001, 64
+#: Lists have settled when a smaller share of their entries is new.
+SETTLED = 0.01
+#: Vectors that an audit compares with all others.
+AUDITED = 1000
+
 
 def _unit(rows: list[bytes], kind: type) -> np.ndarray:
     x = unpack_vectors(rows, kind)
@@ -84,9 +94,14 @@ def _best_lists(found: DataFrame, keep: int, threshold: float) -> DataFrame:
     return lists.select("id", F.concat(F.slice(links, 1, keep), F.slice(others, 1, keep)).alias("near"), "joined")
 
 
-def _start(vectors: DataFrame, n: int, kind: type, keep: int, threshold: float, trees: int) -> DataFrame:
-    """First lists, from groups on the same sides of random planes; large groups are split by hash."""
+def _start(vectors: DataFrame, n: int, kind: type, keep: int, threshold: float, trees: int, turn: int) -> DataFrame:
+    """First lists, from groups on the same sides of random planes; large groups are split by hash.
+
+    More planes part more pairs, so the number of trees grows with them.
+    """
     planes = max(1, ceil(log2(max(2.0, n / START_GROUP))))
+    together = min(1 - PARTED, (1 - acos(max(-1.0, min(1.0, threshold))) / pi) ** planes)
+    trees = max(trees, ceil(min(MOST_TREES, log(PARTED) / log(1 - together)))) if together else max(trees, MOST_TREES)
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,14 +109,14 @@ def _start(vectors: DataFrame, n: int, kind: type, keep: int, threshold: float,
                 continue
             x = unpack_vectors(batch.column("vector").to_pylist(), kind)
             for tree in range(trees):
-                plane = np.random.default_rng(tree).standard_normal((x.shape[1], planes))
+                plane = np.random.default_rng((turn, tree)).standard_normal((x.shape[1], planes))
                 code = ((x @ plane > 0) << np.arange(planes)).sum(axis=1) * trees + tree
                 yield pa.record_batch([pa.array(code), batch.column("id"), batch.column("vector")], names=["side", "id", "vector"])
 
     dealt = stored(vectors.mapInArrow(sides, "side long, id long, vector binary"), "sides")
     parts = dealt.groupBy("side").agg(F.ceil(F.count("*") / (4 * START_GROUP)).alias("parts"))
     # Sides are named by tree, so each tree splits a crowded side in its own way and the pieces mix.
-    part = F.pmod(F.xxhash64("id", "side"), F.col("parts")).alias("part")
+    part = F.pmod(F.xxhash64("id", "side", F.lit(turn)), F.col("parts")).alias("part")
     groups = dealt.join(parts, "side").groupBy("side", part).agg(F.collect_list(F.struct("id", "vector")).alias("members"))
     return _best_lists(_meet(groups, kind, keep, threshold), keep, threshold)
 
@@ -118,6 +133,32 @@ def _refine(lists: DataFrame, vectors: DataFrame, kind: type, keep: int, thresho
     return _best_lists(_meet(met, kind, keep, threshold).union(old), keep, threshold)
 
 
+def _share_new(lists: DataFrame, before: DataFrame) -> float:
+    """The share of list entries that were not in the lists before."""
+    old = before.select("id", F.col("near.id").alias("old"))
+    fresh = F.size(F.array_except("near.id", F.coalesce("old", F.array().cast("array<long>"))))
+    row = lists.join(old, "id", "left").agg(F.sum(fresh), F.sum(F.size("near"))).first()
+    return row[0] / row[1] if row[1] else 0.0
+
+
+def _missed_links(vectors: DataFrame, members: DataFrame, kind: type, threshold: float, turn: int) -> DataFrame:
+    """(a, b): labels of groups that a link of a sampled vector connects; each turn has its own sample."""
+    grouped = vectors.join(members, F.col("id") == F.col("node"), "left").select("id", "vector", F.coalesce("label", "id").alias("label"))
+    asked = grouped.orderBy(F.xxhash64("id", F.lit(turn)), "id").limit(AUDITED).collect()
+    labels, x = np.array([r["label"] for r in asked]), _unit([r["vector"] for r in asked], kind)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                others = batch.column("label").to_numpy()
+                close = x @ _unit(batch.column("vector").to_pylist(), kind).T >= threshold
+                row, at = np.nonzero(close & (labels[:, None] != others))
+                ends = np.unique(np.column_stack((labels[row], others[at])), axis=0)
+                yield pa.record_batch([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
+
+    return grouped.select("vector", "label").mapInArrow(compare, "a long, b long")
+
+
 def _group_links(members: DataFrame, vectors: DataFrame, kind: type, threshold: float) -> DataFrame:
     """(id, n_links): links of each member of each linked group, counted block against block.
 
@@ -153,24 +194,31 @@ def near_vector_groups(
     ``threshold``.  Vectors that are null, zero or hold null or non-finite
     numbers link with nothing and are their own group, as is a null id.  Rows
     that repeat an id are one vector, returned as often as it comes.  ``keep``
-    is the length of each part of a neighbour list and ``rounds`` limits the refinements,
-    which also end when fewer than one list in a thousand gains a link.
+    is the length of each part of a neighbour list, ``trees`` the least number
+    of starting partitions, and ``rounds`` limits the refinements of one
+    descent, which also end when the lists have settled.  Descents are repeated
+    until an audit finds no link between groups.
     """
     kind = vector_type(df, vector_col)
     named = stored(usable_vectors(df, id_col, vector_col), "named-vectors")
     # Equal vectors are compared once, under their smallest id.
     vectors = stored(named.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors")
     n = vectors.count()
-    lists = stored(_start(vectors, n, kind, keep, threshold, trees), "neighbours")
-    linked = F.size(F.filter("near", lambda x: x["far"] <= -threshold))
-    before = lists.agg(F.sum(linked)).first()[0] or 0
-    for _ in range(rounds if n else 0):
-        lists = stored(_refine(lists, vectors, kind, keep, threshold), "neighbours")
-        after = lists.agg(F.sum(linked)).first()[0] or 0
-        if after - before < n / 1000:
+    known = None
+    for turn in count_up():
+        lists = stored(_start(vectors, n, kind, keep, threshold, trees, turn), "neighbours")
+        for _ in range(rounds if n else 0):
+            before, lists = lists, stored(_refine(lists, vectors, kind, keep, threshold), "neighbours")
+            if _share_new(lists, before) < SETTLED:
+                break
+        links = lists.select(F.col("id").alias("a"), F.explode("joined").alias("b"))
+        members = stored(component_labels(known.union(links) if turn else links), "groups")
+        if not n:
+            break
+        missed = stored(_missed_links(vectors, members, kind, threshold, turn), "missed-links")
+        if missed.isEmpty():
             break
-        before = after
-    members = stored(component_labels(lists.select(F.col("id").alias("a"), F.explode("joined").alias("b"))), "groups")
+        known = members.union(missed)
     counts = _group_links(members, vectors, kind, threshold).withColumnRenamed("id", "of")
     grouped = members.join(counts, F.col("node") == F.col("of")).select("node", "label", "n_links")
     each = vectors.join(grouped, F.col("id") == F.col("node"), "left")
