@@ -32,6 +32,13 @@ def test_repeating_branches_of_a_site_are_cut(spark):
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_do_not_make_its_article_a_menu(spark):
+    page = lambda i: f"<body><div class='body'><p>Story {i} begins</p><p>goes on {i}</p><p>and {i} ends</p></div></body>"
+    rows = [(i, f"http://one.example/{i}", page(max(i, 200))) for i in range(221)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["row"]["page_id"]: r["text"] for r in found} == {i: "Story {0} begins\ngoes on {0}\nand {0} ends".format(max(i, 200)) for i in range(221)}
+
+
 def vector_rows():
     pick = np.random.default_rng(5)
     centres = pick.standard_normal((12, 16))

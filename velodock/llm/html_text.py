@@ -99,15 +99,20 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
     return parser.found
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
 def _styles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each host's style nodes hold each text, summed within a batch."""
+    """How often the style nodes of each distinct page of a host hold each text; a page may return in another batch."""
     for batch in batches:
-        seen: Counter[tuple[str, str, int]] = Counter()
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            seen.update((host, path, xxhash.xxh64_intdigest(text) - (1 << 63)) for path, text in text_blocks(html))
-        hosts, paths, texts = zip(*seen) if seen else ((), (), ())
-        columns = [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(texts, pa.int64()), pa.array(list(seen.values()), pa.int64())]
-        yield pa.record_batch(columns, names=["host", "path", "content", "n"])
+        pages = {(host, _digest(html)): html for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()) if html}
+        seen: Counter[tuple[str, int, str, int]] = Counter()
+        for (host, page), html in pages.items():
+            seen.update((host, page, path, _digest(text)) for path, text in text_blocks(html))
+        hosts, digests, paths, texts = zip(*seen) if seen else ((), (), (), ())
+        columns = [pa.array(hosts, pa.string()), pa.array(digests, pa.int64()), pa.array(paths, pa.string()), pa.array(texts, pa.int64()), pa.array(list(seen.values()), pa.int64())]
+        yield pa.record_batch(columns, names=["host", "page", "path", "content", "n"])
 
 
 def style_importance(pages: DataFrame, strength: float = 20.0) -> DataFrame:
@@ -115,9 +120,11 @@ def style_importance(pages: DataFrame, strength: float = 20.0) -> DataFrame:
 
     Importance runs from 0 (one text everywhere) to 1 (no text twice).  A
     node with few blocks says little by itself, so the mean of the same path
-    over all hosts counts like ``strength`` further blocks.
+    over all hosts counts like ``strength`` further blocks.  Copies of a page
+    on one host count once, so that an article stored often is no menu.
     """
-    seen = pages.select("host", "html").mapInArrow(_styles, "host string, path string, content long, n long")
+    seen = pages.select("host", "html").mapInArrow(_styles, "host string, page long, path string, content long, n long")
+    seen = seen.groupBy("host", "page", "path", "content").agg(F.first("n").alias("n"))
     contents = seen.groupBy("host", "path", "content").agg(F.sum("n").alias("n"))
     sums = contents.groupBy("host", "path").agg(F.sum("n").alias("blocks"), F.sum(F.col("n") * F.log("n")).alias("same"))
     varied = F.when(F.col("blocks") > 1, 1 - F.col("same") / (F.col("blocks") * F.log("blocks"))).otherwise(1.0)
