@@ -105,3 +105,11 @@ def test_single_pairs_are_found_from_few_partitions(spark):
     rows = [(i, v.tolist(), "x", 0) for i, v in enumerate(np.concatenate((x, y)))]
     found = near_vector_groups(spark.createDataFrame(rows, VECTORS), trees=1, rounds=1)
     assert found.where("n_links = 1 and component_id = id % 2000").count() == 4000
+
+
+def test_a_vector_of_odd_length_leaves_the_others(spark):
+    rows = [(i, [1.0, i / 1000, 0.0], "x", 0) for i in range(6)] + [(20, [1.0] * 4, "x", 0)]
+    table = spark.createDataFrame(rows, VECTORS)
+    assert {r["id"]: r["n_links"] for r in near_vector_groups(table).collect()} == dict.fromkeys(range(6), 5) | {20: 0}
+    for asked in (table, table.where("vec_id = 20 or vec_id = 1"), table.where("vec_id = 1")):
+        assert {r["id"] for r in nearest(table, asked, k=9).where("query_id = 1").collect()} == {0, 2, 3, 4, 5}

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velodock.llm.tables import stored
-from velodock.llm.vectors import unpack_vectors, usable_vectors, vector_type
+from velodock.llm.vectors import unpack_vectors, usable_vectors, vector_type, vector_width
 
 #: Vectors that the centroids are fitted to at most, the ones with the smallest hashes.
 FIT_VECTORS = 20_000
@@ -116,11 +116,13 @@ def nearest(
     A vector joins up to ``copies`` lists whose centroids are at most
     ``boundary`` times as far as its nearest, and a query reads the lists
     within ``ratio`` of the closest.  Vectors that are null, zero or hold
-    null or non-finite numbers take no part.  Scores are in double precision.
+    null or non-finite numbers take no part, nor do those whose length is not
+    the most frequent one of ``vectors``.  Scores are in double precision.
     """
     kind = vector_type(vectors, vector_col)
-    held = stored(usable_vectors(vectors, id_col, vector_col), "vectors")
-    asked = usable_vectors(queries, id_col, vector_col)
+    width = vector_width(vectors, vector_col)
+    held = stored(usable_vectors(vectors, id_col, vector_col, width), "vectors")
+    asked = usable_vectors(queries, id_col, vector_col, width)
     n = held.count()
     fitted = unpack_vectors([r["vector"] for r in held.orderBy(F.xxhash64("id"), "id").limit(FIT_VECTORS).collect()], kind) if n else np.ones((1, 1))
 

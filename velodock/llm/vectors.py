@@ -16,16 +16,23 @@ def vector_type(df: DataFrame, vector_col: str) -> type:
     return np.float32 if isinstance(df.schema[vector_col].dataType.elementType, T.FloatType) else np.float64
 
 
-def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def vector_width(df: DataFrame, vector_col: str) -> int:
+    """The most frequent length of the column's vectors, the smaller of equally frequent ones; 1 if there are none."""
+    sizes = df.select(F.size(vector_col).alias("width")).where("width > 0").groupBy("width").count()
+    row = sizes.orderBy(F.desc("count"), "width").first()
+    return row["width"] if row else 1
+
+
+def usable_vectors(df: DataFrame, id_col: str, vector_col: str, width: int | None = None) -> DataFrame:
     """(id, vector) of the vectors that can be compared, packed as bytes.
 
     Null ids and vectors that are null, zero or hold null or non-finite
-    numbers are left out, as are lengths other than the table's longest.  Of
-    rows that repeat an id, one is used.
+    numbers are left out, as are lengths other than ``width``, by default the
+    table's most frequent.  Of rows that repeat an id, one is used.
     """
     kind = vector_type(df, vector_col)
     read = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v")).where("id is not null and size(v) > 0")
-    width = read.agg(F.max(F.size("v"))).first()[0] or 1
+    width = width or vector_width(df, vector_col)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
