@@ -94,9 +94,9 @@ def service_hours(
     """Drop rows polled while the system is closed at night.
 
     The closure is ``[closed_from, closed_until)`` in local seconds of day and
-    may cross midnight.
+    may cross midnight.  The day column of a stored history is not returned.
     """
-    return df.filter(~in_closed_window(tz, closed_from_s, closed_until_s))
+    return df.filter(~in_closed_window(tz, closed_from_s, closed_until_s)).drop(DAY_PARTITION)
 
 
 def staged_snapshots(snapshots: DataFrame, cfg: PipelineConfig) -> DataFrame:

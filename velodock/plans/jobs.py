@@ -8,8 +8,9 @@ write (sinks, the mart tables, ingestion) write under a fresh folder of the
 session's shared scratch space and return what they wrote, read back.
 
 Builds are evaluated at a fixed instant rather than the wall clock, so a
-replay is reproducible.  The session settings ``velodock.asOf`` and
-``velodock.incidentsAsOf`` (ISO-8601 UTC instants) override the defaults.
+replay is reproducible.  The session settings ``velodock.asOf``,
+``velodock.incidentsAsOf`` and ``velodock.movesAsOf`` (ISO-8601 UTC instants)
+override the defaults.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from velodock.config import PipelineConfig
 from velodock.operators import alerts as al
 from velodock.operators import audit as au
+from velodock.operators import forecast as fo
 from velodock.operators import health as he
 from velodock.operators import kpis as kp
+from velodock.operators import moves as mo
 from velodock.operators import outages as ou
 from velodock.operators import outcomes as oc
 from velodock.operators import quality as qa
@@ -45,10 +48,11 @@ from velodock.sources import sinks as sk
 TS = "ingested_at_utc"
 
 # Default evaluation instants: the nightly build at the local midnight that
-# closes 22 March 2026 (America/Mexico_City), and the end-of-day incident
-# check at 23:50 local on 21 March 2026.
+# closes 22 March 2026 (America/Mexico_City), the end-of-day incident check at
+# 23:50 local on 21 March 2026, and a truck plan in the rush of the next morning.
 BUILD_AS_OF = datetime(2026, 3, 23, 6, 0, tzinfo=timezone.utc)
 INCIDENTS_AS_OF = datetime(2026, 3, 22, 5, 50, tzinfo=timezone.utc)
+MOVES_AS_OF = datetime(2026, 3, 22, 14, 35, tzinfo=timezone.utc)
 
 
 def _instant(spark: SparkSession, key: str, default: datetime) -> datetime:
@@ -350,6 +354,17 @@ def stock_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ou.stock_outages(oc.station_readings(_whole_history(spark, tables_dir)))
 
 
+def stock_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fo.stock_forecast(_whole_history(spark, tables_dir), build_config(spark))
+
+
+def rebalancing_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Truck plan for the newest staged poll up to the plan's instant."""
+    cfg = build_config(spark).at(_instant(spark, "velodock.movesAsOf", MOVES_AS_OF))
+    staged = _whole_history(spark, tables_dir).where(F.col(TS) <= F.lit(cfg.as_of_utc))
+    return mo.rebalancing_moves(staged.where(F.col(TS) == staged.agg(F.max(TS)).first()[0]), cfg)
+
+
 def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sa.station_history(info_versions(spark, tables_dir))
 

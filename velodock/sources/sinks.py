@@ -68,9 +68,8 @@ def export_snapshots(df: DataFrame, path: str) -> DataFrame:
         .partitionBy("stamp")
         .parquet(path)
     )
-    spark = df.sparkSession
-    written = spark.read.parquet(path)
-    return written.groupBy(TS, "stamp").agg(F.count(F.lit(1)).alias("rows"))
+    # The folder may hold earlier polls, which are not part of this export.
+    return stamped.groupBy(TS, "stamp").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def archive_payloads(landed: DataFrame, path: str) -> DataFrame:
