@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodock.llm import html_text, mixing, near_vectors, nearest, packing, pii, quality, repeats, scoring, simhash
+from velodock.llm import earlier_copies, html_text, mixing, near_vectors, nearest, packing, pii, quality, repeats, scoring, simhash
 from velodock.llm.tables import read_table
 
 
@@ -62,6 +62,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), window=35).withColumnRenamed("id", "doc_id")
 
 
+def earlier_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document once 50 bytes that an earlier document has are removed."""
+    return earlier_copies.remove_earlier_copies(read_table(spark, tables_dir, "documents"), window=50).withColumnRenamed("id", "doc_id")
+
+
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page."""
     texts = html_text.main_text(read_table(spark, tables_dir, "pages"))
