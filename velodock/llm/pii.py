@@ -27,7 +27,8 @@ LABELERS = ("shape", "checksum", "wordlist", "context")
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# Where a run of digits does not start an address, no later digit of it does.
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL_PHONE = re.compile(r"\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
@@ -69,7 +70,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
         if start < m.start():
             after = m.end()
             found.append((start, after, 0))
-    found += [(*m.span(), 1) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(*m.span(), 1) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or "0") <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := _digits(m[0])) <= 19 and _luhn(digits):
             found.append((*m.span(), 2))
@@ -117,11 +118,13 @@ def candidates(text: str) -> list[dict]:
     """All spans of a text: start, end, kind, whether base, and the code of kind and votes."""
     base = base_spans(text)
     out = [(*span, True) for span in base]
-    taken = sorted((start, end) for start, end, _ in base)
+    taken = bytearray(len(text))
+    for start, end, _ in base:
+        taken[start:end] = b"\1" * (end - start)
     for start, end, kind in _loose_spans(text):
-        if not any(a < end and start < b for a, b in taken):
+        if taken.find(1, start, end) < 0:
             out.append((start, end, kind, False))
-            taken.append((start, end))
+            taken[start:end] = b"\1" * (end - start)
     return [{"start": s, "end": e, "kind": k, "base": b, "code": _code(k, _votes(text, s, e, k, b))} for s, e, k, b in sorted(out)]
 
 
