@@ -8,6 +8,7 @@ from velodock.functions.timefns import (
     local_hour,
     local_second_of_day,
     whole_minutes_between,
+    utc_day,
     utc_stamp,
 )
 from velodock.functions.domain import clamp, per_minute_rate, minutes_until_empty
@@ -21,6 +22,7 @@ __all__ = [
     "local_hour",
     "local_second_of_day",
     "whole_minutes_between",
+    "utc_day",
     "utc_stamp",
     "clamp",
     "per_minute_rate",

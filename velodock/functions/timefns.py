@@ -53,6 +53,11 @@ def whole_minutes_between(start: Column | str, end: Column | str) -> Column:
     return ((diff - diff % F.lit(_US_PER_MINUTE)) / F.lit(_US_PER_MINUTE)).cast("long")
 
 
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_US_PER_DAY)).cast("int"))
+
+
 def utc_stamp(ts: Column | str) -> Column:
     """Compact UTC stamp ``yyyyMMdd'T'HHmmss'Z'`` of an instant."""
     us = F.unix_micros(_col(ts))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from velodock.config import PipelineConfig
 from velodock.functions import clamp, round_half_away
 from velodock.schemas import ALERT_COLUMNS, ALERT_CONTEXT_COLUMNS, ALERT_RULE_COLUMNS
+from velodock.workspace import write_once
 
 TS = "ingested_at_utc"
 
@@ -169,16 +170,24 @@ def rebalancing_alerts(zoned: DataFrame, latest_ts: DataFrame | None = None) ->
 
 def dispatch_queue(alerts: DataFrame, cfg: PipelineConfig) -> DataFrame:
     """Crew work list: critical and high alerts of the last 30 minutes,
-    soonest-empty first, unknown estimates last.
+    soonest-empty first, unknown estimates last, then by priority score.
 
-    The alert table holds one poll, so numbering runs over a small set.
+    Alerts are numbered within small ranges of estimate and score; the number
+    of alerts in earlier ranges is added, so no task sees the whole list.
     """
     since = cfg.as_of_utc - timedelta(minutes=cfg.dispatch_window_minutes)
     recent = alerts.filter((F.col(TS) >= F.lit(since)) & F.col("alert_severity").isin("critical", "high"))
-    order = Window.orderBy(
-        F.col("est_minutes_to_empty").asc_nulls_last(),
-        F.col("dispatch_priority_score").desc(),
-        F.col("station_id"),
-        F.col("alert_id"),
+    # Estimates are at most 999 minutes and scores lie between 0 and 1.
+    minute = F.coalesce(F.floor("est_minutes_to_empty"), F.lit(1000))
+    recent = write_once(recent.withColumns({"_minute": minute, "_calm": -F.floor(F.col("dispatch_priority_score") * 100)}), "dispatch")
+    ranges = recent.groupBy("_minute", "_calm").agg(F.count(F.lit(1)).alias("_held"))
+    up_to_here = F.sum("_held").over(Window.partitionBy("_minute").orderBy("_calm"))
+    minutes = ranges.groupBy("_minute").agg(F.sum("_held").alias("_held")).agg(F.collect_list(F.struct("_minute", "_held")).alias("_minutes"))
+    sooner = F.filter("_minutes", lambda m: m["_minute"] < F.col("_minute"))
+    before = F.aggregate(sooner, F.lit(0).cast("long"), lambda total, m: total + m["_held"]) + up_to_here - F.col("_held")
+    ranges = ranges.crossJoin(F.broadcast(minutes)).select("_minute", "_calm", before.alias("_before"))
+    order = Window.partitionBy("_minute", "_calm").orderBy(
+        F.col("est_minutes_to_empty").asc_nulls_last(), F.col("dispatch_priority_score").desc(), "station_id", "alert_id"
     )
-    return recent.withColumn("queue_position", F.row_number().over(order))
+    numbered = recent.withColumn("_nth", F.row_number().over(order)).join(ranges, ["_minute", "_calm"])
+    return numbered.select(*alerts.columns, (F.col("_before") + F.col("_nth")).cast("int").alias("queue_position"))

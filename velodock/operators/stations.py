@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velodock.functions import utc_day
 from velodock.schemas import SNAPSHOT_COLUMNS
 
 FETCHED = "fetched_at_utc"
@@ -40,25 +41,45 @@ def station_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def _known_by_day(polls: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each station and UTC day with polls, the values that its polls of that day can take.
+
+    Each column has a list of fetch times and values, in time order: the last
+    value before the day, those fetched during it and the first one after it.
+    So a list never grows with the history.
+    """
+    per_fetch = versions.where(F.col(FETCHED).isNotNull()).groupBy("station_id", FETCHED).agg(*[F.max(c).alias(c) for c in DESCRIBED_BY])
+    fetched = {
+        c: F.array_sort(F.collect_list(F.when(F.col(c).isNotNull(), F.struct(F.col(FETCHED).alias("at"), F.col(c).alias("value")))))
+        for c in DESCRIBED_BY
+    }
+    daily = per_fetch.groupBy("station_id", utc_day(FETCHED).alias("day")).agg(*[v.alias(f"_{c}") for c, v in fetched.items()])
+    days = polls.select("station_id", utc_day("ingested_at_utc").alias("day")).distinct()
+    by_day = Window.partitionBy("station_id").orderBy("day")
+    earlier, later = by_day.rowsBetween(Window.unboundedPreceding, -1), by_day.rowsBetween(1, Window.unboundedFollowing)
+
+    def near(c: str):
+        last = F.last(F.try_element_at(f"_{c}", F.lit(-1)), ignorenulls=True).over(earlier)
+        following = F.first(F.get(f"_{c}", F.lit(0)), ignorenulls=True).over(later)
+        during = F.coalesce(f"_{c}", F.slice(F.array(last), 1, 0))
+        return F.array_compact(F.concat(F.array(last), during, F.array(following))).alias(f"_{c}")
+
+    return days.join(daily, ["station_id", "day"], "full").select("station_id", "day", *[near(c) for c in DESCRIBED_BY])
+
+
 def fill_station_information(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
     """Fill missing station information of history rows; rows that end up equal count once.
 
     Each NULL takes the value of the latest fetch up to the poll that has one,
-    else of the earliest later fetch.  Values already present stay.  The fetches
-    of a station travel as one short list, so no window spans its polls.
+    else of the earliest later fetch.  Values already present stay.
     """
-    per_fetch = versions.where(F.col(FETCHED).isNotNull()).groupBy("station_id", FETCHED).agg(*[F.max(c).alias(c) for c in DESCRIBED_BY])
-    known = per_fetch.groupBy("station_id").agg(
-        *[
-            F.array_sort(F.collect_list(F.when(F.col(c).isNotNull(), F.struct(F.col(FETCHED).alias("at"), F.col(c).alias("value"))))).alias(f"_{c}")
-            for c in DESCRIBED_BY
-        ]
-    )
 
     def filled(c: str):
         earlier = F.filter(f"_{c}", lambda fetch: fetch["at"] <= F.col("ingested_at_utc"))
         latest = F.try_element_at(earlier, F.lit(-1))["value"]
         return F.coalesce(F.col(c), latest, F.get(f"_{c}", F.lit(0))["value"])
 
-    joined = snapshots.select(*SNAPSHOT_COLUMNS).join(known, "station_id", "left")
+    rows = snapshots.select(*SNAPSHOT_COLUMNS)
+    lacking = rows.where(F.exists(F.array(*[F.col(c).isNull() for c in DESCRIBED_BY]), lambda missing: missing))
+    joined = rows.withColumn("day", utc_day("ingested_at_utc")).join(_known_by_day(lacking, versions), ["station_id", "day"], "left")
     return joined.select(*[filled(c).alias(c) if c in DESCRIBED_BY else F.col(c) for c in SNAPSHOT_COLUMNS]).distinct()

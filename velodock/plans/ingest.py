@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velodock.functions import utc_day
 from velodock.operators.snapshots import (
     critical_station_lists,
     emptiest_stations,
@@ -29,7 +30,7 @@ from velodock.operators.snapshots import (
 from velodock.operators.stations import fill_station_information
 from velodock.schemas import SNAPSHOT_COLUMNS
 from velodock.sources.feeds import enriched_snapshots, missing_feed_columns
-from velodock.sources.sinks import append_snapshots, export_snapshots, read_archive, utc_day
+from velodock.sources.sinks import append_snapshots, export_snapshots, read_archive
 from velodock.workspace import write_once
 
 TS = "ingested_at_utc"

@@ -1,9 +1,7 @@
 """Writing the history, per-poll exports, raw archives and derived tables.
 
-Writes never shuffle just to lay out files: rows are sorted within their
-partitions by the table's partition and cluster columns, so each task
-writes one run of rows per partition value and Parquet min/max statistics
-skip by station or zone.
+Files of the history hold ranges of stations within a day, so Parquet min/max
+statistics let a reader of one station skip most of them.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from velodock.functions import utc_stamp
+from velodock.functions import utc_day, utc_stamp
 from velodock.schemas import FEED_PAYLOAD_SCHEMA, SNAPSHOT_COLUMNS
 from velodock.operators.staging import DAY_PARTITION
 
@@ -23,12 +21,6 @@ TS = "ingested_at_utc"
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def utc_day(ts: Column | str) -> Column:
-    """UTC calendar date of an instant, whatever the session time zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def append_snapshots(df: DataFrame, path: str, dry_run: bool = False) -> int:
     """Append snapshot rows to the history at ``path``; return the row count.
 
@@ -42,13 +34,10 @@ def append_snapshots(df: DataFrame, path: str, dry_run: bool = False) -> int:
     if batch.isEmpty():
         return 0
     seen = Observation("append")
-    out = batch.withColumn(DAY_PARTITION, utc_day(TS)).observe(seen, F.count(F.lit(1)).alias("rows"))
-    (
-        out.sortWithinPartitions(DAY_PARTITION, "station_id", TS)
-        .write.mode("append")
-        .partitionBy(DAY_PARTITION)
-        .parquet(path)
-    )
+    order = [DAY_PARTITION, "station_id", TS]
+    # The time splits a station that holds much of a day over several files.
+    out = batch.withColumn(DAY_PARTITION, utc_day(TS)).repartitionByRange(*order).sortWithinPartitions(*order)
+    out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(DAY_PARTITION).parquet(path)
     return int(seen.get["rows"])
 
 
@@ -73,45 +62,42 @@ def export_snapshots(df: DataFrame, path: str) -> DataFrame:
 
 
 def archive_payloads(landed: DataFrame, path: str) -> DataFrame:
-    """Archive landed raw documents as JSON lines, partitioned by feed.
+    """Archive landed raw documents as JSON lines, by feed and UTC day.
 
     Payloads are kept as text, byte for byte, unparsable ones included.  A
     document whose key is in the archive already is not written again, and
-    nothing archived is ever replaced.  Returns the documents archived per
-    feed, read back from the archive.
+    nothing archived is ever replaced.  Only the days of the new documents are
+    looked up, so a run costs the same however long the archive is.  Returns
+    how many of ``landed`` the archive now holds for each feed.
     """
-    fresh = landed.dropDuplicates(["object_key"])
-    if _has_files(landed.sparkSession, path):
-        known = read_archive(landed.sparkSession, path).select("object_key")
-        fresh = fresh.join(known, "object_key", "left_anti")
+    fresh = landed.dropDuplicates(["object_key"]).withColumn(DAY_PARTITION, utc_day(TS))
+    days = [str(row[0]) for row in fresh.select(DAY_PARTITION).distinct().collect()]
+    written = fresh
+    if days:
+        try:
+            known = read_archive(landed.sparkSession, path, f"feed=*/{DAY_PARTITION}={{{','.join(days)}}}")
+            written = fresh.join(known.select("object_key"), "object_key", "left_anti")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
     (
-        fresh.select(*[f.name for f in FEED_PAYLOAD_SCHEMA.fields])
+        written.select(*[f.name for f in FEED_PAYLOAD_SCHEMA.fields], DAY_PARTITION)
         .sortWithinPartitions("feed", TS)
         .write.mode("append")
-        .partitionBy("feed")
+        .partitionBy("feed", DAY_PARTITION)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .json(path)
     )
-    back = read_archive(landed.sparkSession, path)
-    return back.groupBy("feed").agg(F.count(F.lit(1)).alias("documents"))
-
+    return fresh.groupBy("feed").agg(F.count(F.lit(1)).alias("documents"))
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    """Whether an earlier run left a folder at ``path``, in any store that Spark reads."""
-    try:
-        return bool(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").head(1))
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
 
-
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Landed documents as kept by ``archive_payloads``."""
+def read_archive(spark: SparkSession, path: str, parts: str = "") -> DataFrame:
+    """Landed documents as kept by ``archive_payloads``; ``parts`` is a pattern of the folders to read, by default all."""
     return (
         spark.read.schema(FEED_PAYLOAD_SCHEMA)
         .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .json(path)
+        .option("basePath", path)
+        .json(f"{path}/{parts}" if parts else path)
         .select(*[f.name for f in FEED_PAYLOAD_SCHEMA.fields])
     )
 

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velodock.functions import utc_day
 from velodock.operators.snapshots import is_valid_row
 from velodock.schemas import FEED_PAYLOAD_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from velodock.sources.feeds import STATUS_FEED, accepted_status_rows, conform_snapshot, enrich_status
-from velodock.sources.sinks import utc_day
 from velodock.operators.staging import DAY_PARTITION
 
 
