@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from velodock.llm.html_text import main_text, style_importance, text_blocks
@@ -19,6 +21,25 @@ def test_blocks_of_a_page():
     assert text_blocks(None) == text_blocks("") == []
 
 
+def test_an_article_survives_what_wraps_it():
+    article = "<article><h1>Title</h1><p>Text</p><form>Vote <button>Go</button></form></article>"
+    wrapped = [
+        f"<body><form id='page'>Search {article}</form>",
+        f"<div class='wrap has-sidebar no-comments'>{article}</div>",
+        f"<div class='menu-layout'>Menu<main>{article}</main></div>",
+        f"{article}<section class='comments'><article><p>First!</p></article></section><aside><article>More</article></aside>",
+    ]
+    for page in wrapped:
+        assert [text for _, text in text_blocks(page)] == ["Title", "Text"], page
+
+
+def test_pages_that_close_nothing_take_seconds():
+    started = time.monotonic()
+    assert text_blocks("<b>" * 100_000 + "end")[0][1] == "end"
+    assert len(text_blocks("<div>x" * 100_000)) == len(text_blocks("<main>" + "<p>x<i>" * 100_000)) == 100_000
+    assert time.monotonic() - started < 30
+
+
 def test_repeating_branches_of_a_site_are_cut(spark):
     page = lambda i: f"<body><div class='top'>Welcome to us</div><div class='body'><p>Story {i} begins</p><p>and {i * 7} ends</p></div></body>"
     rows = [(i, f"http://one.example/{i}", page(i), "x", "y") for i in range(60)]

@@ -12,8 +12,9 @@ adverts, forms).
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -37,56 +38,102 @@ NOISE_NAMES = re.compile(
 )
 
 
+#: Beginnings of class names that tell the state of a layout, as in ``has-sidebar``.
+STATE_NAMES = re.compile(r"(?:has|have|is|no|not|with|without|show|shows|hide|hides)[-_]", re.I)
+
+#: How sure it is that an element holds no article: a form may wrap a whole page, and a class may name its layout.
+CLEAN, FORM, NAMED, NEVER = range(4)
+#: What an article survives around it.  Comments and teasers are often marked as articles too, but not as the main part.
+SURVIVES = {"article": FORM, "main": NAMED}
+#: Characters of a style path beyond which its beginning is replaced by a hash.
+LONGEST_PATH = 1000
+
+
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    path: str
+    noise: int
+    in_article: bool
+
+
 class _Blocks(HTMLParser):
-    """Collects (style path, text) for every block of text outside noise elements."""
+    """Collects (style path, text) for every block of text outside noise elements.
+
+    Every open element knows what follows from those around it, and the places
+    of each tag are kept, so a page takes time in proportion to its length
+    even if it closes nothing.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
+        self.open = [_Element("", "", CLEAN, False)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks = [0]
         self.found: list[tuple[str, str]] = []
         self.parts: list[str] = []
 
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.found.append(("/".join(name for tag, name, _ in self.open if tag not in INLINE), text))
+                self.found.append((self.open[-1].path, text))
             self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
-        if tag in ENDS_PARAGRAPH and any(t == "p" for t, _, _ in self.open):
+        if tag in ENDS_PARAGRAPH and self.places["p"]:
             self._close("p")
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
-        if tag in ("li", "option", "tr", "td", "th", "dt", "dd") and self.open and self.open[-1][0] == tag:
+        if tag in ("li", "option", "tr", "td", "th", "dt", "dd") and self.open[-1].tag == tag:
             self._close(tag)
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        inside = bool(self.open) and self.open[-1][2]
-        in_article = any(t in ("article", "main") for t, _, _ in self.open)
-        noise = inside or tag in NOISE or (tag == "header" and not in_article) or bool(named and tag not in ("html", "body", "article", "main") and NOISE_NAMES.search(named))
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks.append(len(self.open))
+        self.open.append(self._element(tag, attrs))
+
+    def _element(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Element:
+        around = self.open[-1]
+        names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split() if not STATE_NAMES.match(name)]
+        noise = CLEAN if around.noise <= SURVIVES.get(tag, CLEAN) else around.noise
+        if tag == "form":
+            noise = max(noise, FORM)
+        elif tag in NOISE or (tag == "header" and not around.in_article):
+            noise = NEVER
+        elif tag not in ("html", "body", "article", "main") and NOISE_NAMES.search(" ".join(names)):
+            noise = max(noise, NAMED)
+        in_article = around.in_article or tag in SURVIVES
+        if tag in INLINE:
+            return _Element(tag, around.path, noise, in_article)
         style = next((v for k, v in attrs if k == "class" and v), "")
-        self.open.append((tag, f"{tag}.{'.'.join(style.split())}" if style else tag, noise))
+        path = around.path
+        if len(path) > LONGEST_PATH:
+            path = f"{'article' if around.in_article else 'deep'}/{xxhash.xxh64_hexdigest(path)}"
+        name = f"{tag}.{'.'.join(style.split())}" if style else tag
+        return _Element(tag, f"{path}/{name}" if path else name, noise, in_article)
 
     def _close(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                if tag not in INLINE:
-                    self.end_block()
-                del self.open[i:]
-                return
+        if not self.places[tag]:
+            return
+        if tag not in INLINE:
+            self.end_block()
+        first = self.places[tag][-1]
+        for element in reversed(self.open[first:]):
+            self.places[element.tag].pop()
+        del self.open[first:]
+        while self.blocks[-1] >= first:
+            self.blocks.pop()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in VOID:
-            return
-        if tag in INLINE and any(t not in INLINE for t, _, _ in self.open[next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), len(self.open)) :]):
-            return
-        self._close(tag)
+        # The end of a word's style does not end the block around it.
+        if tag not in VOID and not (tag in INLINE and self.places[tag] and self.blocks[-1] > self.places[tag][-1]):
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not self.open[-1].noise:
             self.parts.append(data)
 
 
