@@ -172,22 +172,24 @@ def dispatch_queue(alerts: DataFrame, cfg: PipelineConfig) -> DataFrame:
     """Crew work list: critical and high alerts of the last 30 minutes,
     soonest-empty first, unknown estimates last, then by priority score.
 
-    Alerts are numbered within small ranges of estimate and score; the number
-    of alerts in earlier ranges is added, so no task sees the whole list.
+    Alerts are numbered within small ranges of estimate or score; the number of
+    alerts in earlier ranges is added, so no task sees the whole list.
     """
     since = cfg.as_of_utc - timedelta(minutes=cfg.dispatch_window_minutes)
     recent = alerts.filter((F.col(TS) >= F.lit(since)) & F.col("alert_severity").isin("critical", "high"))
-    # Estimates are at most 999 minutes and scores lie between 0 and 1.
+    # Estimates are at most 999 minutes and scores lie between 0 and 1, so there are at most so many ranges:
+    # hundredths of a minute, or of a score where there is no estimate.
     minute = F.coalesce(F.floor("est_minutes_to_empty"), F.lit(1000))
-    recent = write_once(recent.withColumns({"_minute": minute, "_calm": -F.floor(F.col("dispatch_priority_score") * 100)}), "dispatch")
-    ranges = recent.groupBy("_minute", "_calm").agg(F.count(F.lit(1)).alias("_held"))
-    up_to_here = F.sum("_held").over(Window.partitionBy("_minute").orderBy("_calm"))
+    hundredth = F.coalesce(F.floor(F.col("est_minutes_to_empty") % 1 * 100), -F.floor(F.col("dispatch_priority_score") * 100))
+    recent = write_once(recent.withColumns({"_minute": minute, "_hundredth": hundredth}), "dispatch")
+    ranges = recent.groupBy("_minute", "_hundredth").agg(F.count(F.lit(1)).alias("_held"))
+    up_to_here = F.sum("_held").over(Window.partitionBy("_minute").orderBy("_hundredth"))
     minutes = ranges.groupBy("_minute").agg(F.sum("_held").alias("_held")).agg(F.collect_list(F.struct("_minute", "_held")).alias("_minutes"))
     sooner = F.filter("_minutes", lambda m: m["_minute"] < F.col("_minute"))
     before = F.aggregate(sooner, F.lit(0).cast("long"), lambda total, m: total + m["_held"]) + up_to_here - F.col("_held")
-    ranges = ranges.crossJoin(F.broadcast(minutes)).select("_minute", "_calm", before.alias("_before"))
-    order = Window.partitionBy("_minute", "_calm").orderBy(
+    ranges = ranges.crossJoin(F.broadcast(minutes)).select("_minute", "_hundredth", before.alias("_before"))
+    order = Window.partitionBy("_minute", "_hundredth").orderBy(
         F.col("est_minutes_to_empty").asc_nulls_last(), F.col("dispatch_priority_score").desc(), "station_id", "alert_id"
     )
-    numbered = recent.withColumn("_nth", F.row_number().over(order)).join(ranges, ["_minute", "_calm"])
+    numbered = recent.withColumn("_nth", F.row_number().over(order)).join(ranges, ["_minute", "_hundredth"])
     return numbered.select(*alerts.columns, (F.col("_before") + F.col("_nth")).cast("int").alias("queue_position"))
