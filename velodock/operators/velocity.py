@@ -44,17 +44,17 @@ def prior_snapshot(staged: DataFrame) -> DataFrame:
     ``prior_ingested_at_utc``; the gap is in whole minutes.  A station's
     first row has no prior.
 
-    The order is resolved so that neither a station's whole history nor a
-    large group of identical rows meets in one task:
+    The order is resolved so that neither a station's whole history, nor all
+    its rows of a poll, nor a large group of identical rows meets in one task:
 
     1. identical rows are collapsed to one row with a copy count, by an
        aggregate that combines copies map-side before the shuffle;
-    2. within each (station, poll) the distinct rows are ranked, and every
-       distinct row after the first takes its predecessor;
-    3. the last distinct row of each (station, poll) is reduced to one key
-       row, and a window over those key rows (one per poll, bounded by the
-       lookback) gives the previous poll's last row to the first distinct
-       row of the next poll;
+    2. of the rows of a (station, poll) with the same bikes and docks, every
+       one after the first follows a row with its own counts, so its prior is
+       known without a search;
+    3. the first rows, one for each pair of counts, take their predecessor
+       in the poll; the first of a poll takes the last of the previous poll,
+       from a window over one key row per poll, bounded by the lookback;
     4. the copies are expanded again: the first copy of a distinct row takes
        the prior found above, the others follow an identical row, so their
        prior is the row's own bikes and docks in the same poll.  A group of
@@ -66,8 +66,10 @@ def prior_snapshot(staged: DataFrame) -> DataFrame:
         c for c in cols if c not in IN_POLL_ORDER and c not in ("station_id", TS)
     ]
     distinct = staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    in_poll = Window.partitionBy("station_id", TS).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    ranked = distinct.withColumns(
+    same_counts = Window.partitionBy("station_id", TS, BIKES, DOCKS).orderBy(*[F.col(c).asc_nulls_first() for c in order[2:]])
+    numbered = distinct.withColumn("_nth", F.row_number().over(same_counts))
+    in_poll = Window.partitionBy("station_id", TS).orderBy(F.col(BIKES).asc_nulls_first(), F.col(DOCKS).asc_nulls_first())
+    ranked = numbered.filter(F.col("_nth") == 1).withColumns(
         {
             "_pos": F.row_number().over(in_poll),
             "_prev_b": F.lag(BIKES).over(in_poll),
@@ -93,13 +95,17 @@ def prior_snapshot(staged: DataFrame) -> DataFrame:
     # Null-safe keys infer no not-null filter, which would be pushed into one
     # branch only and stop the reuse of the shared shuffles.
     on = F.col("r.station_id").eqNullSafe(F.col("k.station_id")) & F.col(f"r.{TS}").eqNullSafe(F.col(f"k.{TS}"))
-    with_prior = ranked.alias("r").join(poll_keys.alias("k"), on, "left").select(
+    firsts = ranked.alias("r").join(poll_keys.alias("k"), on, "left").select(
         *[f"r.{c}" for c in cols],
         "_copies",
         F.when(first_in_poll, F.col("_pp_b")).otherwise(F.col("_prev_b")).alias("_first_b"),
         F.when(first_in_poll, F.col("_pp_d")).otherwise(F.col("_prev_d")).alias("_first_d"),
         F.when(first_in_poll, F.col("_pp_ts")).otherwise(F.col(f"r.{TS}")).alias("_first_ts"),
     )
+    followers = numbered.filter(F.col("_nth") > 1).select(
+        *cols, "_copies", F.col(BIKES).alias("_first_b"), F.col(DOCKS).alias("_first_d"), F.col(TS).alias("_first_ts")
+    )
+    with_prior = firsts.unionByName(followers)
     # Up to COPY_PIECE copies are expanded where they are; the first copy
     # takes the prior found above, the others follow an identical row.
     hot = F.col("_copies") > COPY_PIECE
