@@ -168,7 +168,9 @@ def _group_links(members: DataFrame, vectors: DataFrame, kind: type, threshold:
     placed = members.join(sizes, "label").select("label", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("own"), F.col("node").alias("id"))
     placed = stored(placed.join(vectors, "id"), "group-vectors")
     held = placed.groupBy("label", F.col("own").alias("held_block")).agg(F.collect_list(F.struct("id", "vector", "copies")).alias("held"))
-    asked = placed.groupBy("label", F.col("own").alias("asked_block")).agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
+    # Each block is sent to every block of its group, so that the pairs of a large group are spread over tasks.
+    asked = placed.groupBy("label", "blocks", F.col("own").alias("asked_block")).agg(F.collect_list(F.struct("id", "vector")).alias("asked"))
+    asked = asked.select("label", "asked", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("held_block"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +183,7 @@ def _group_links(members: DataFrame, vectors: DataFrame, kind: type, threshold:
                 links += ((close | same) @ np.array([m["copies"] for m in held]) - same.sum(axis=1)).tolist()
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(links, pa.int64())], names=["id", "n"])
 
-    counted = asked.join(held, "label").select("asked", "held").mapInArrow(count, "id long, n long")
+    counted = asked.join(held, ["label", "held_block"]).select("asked", "held").mapInArrow(count, "id long, n long")
     return counted.groupBy("id").agg(F.sum("n").alias("n_links"))
 
 

@@ -160,7 +160,9 @@ def nearest(
         """Each query once for every list it reads."""
         for batch in batches:
             x = unpack_vectors(batch.column("vector").to_pylist(), kind) if batch.num_rows else np.zeros((0, 1))
-            ways = [graph.search(np.append(q, 0.0), ratio) for q in x]
+            # A query as long as the longest vector orders the vectors alike and tells far lists from near ones.
+            lengths = np.linalg.norm(x, axis=1, keepdims=True)
+            ways = [graph.search(np.append(q, 0.0), ratio) for q in x * np.sqrt(most) / lengths]
             rows = batch.take(pa.array(np.repeat(np.arange(len(ways)), [len(w) for w in ways]).astype(np.int64)))
             flat = pa.array([i for way in ways for i in way], pa.int64())
             yield pa.record_batch([flat, rows.column("id"), rows.column("vector")], names=["list", "id", "vector"])
