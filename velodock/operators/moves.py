@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velodock.config import PipelineConfig
+from velodock.functions.geo import FARTHEST_M, cube_of, cubes_beside, metres_between
 from velodock.operators.outcomes import station_readings
 from velodock.operators.snapshots import availability_ratios, critical_flags
 from velodock.operators.velocity import BIKES, DOCKS, TS
 from velodock.workspace import write_once
 
-EARTH_RADIUS_M = 6_371_000
-#: No two stations are farther apart.
-FARTHEST_M = 20_015_200
-
 
 def stations_to_balance(staged_poll: DataFrame, cfg: PipelineConfig) -> DataFrame:
     """One row per station of a poll: what it can give or take to be half full, whether it runs low, and where it is.
@@ -41,29 +38,13 @@ def stations_to_balance(staged_poll: DataFrame, cfg: PipelineConfig) -> DataFram
     )
 
 
-def _metres(a: str, b: str) -> Column:
-    """Great-circle distance in whole metres between the positions of two aliased rows."""
-    dlat, dlon = F.col(f"{a}.lat") - F.col(f"{b}.lat"), F.col(f"{a}.lon") - F.col(f"{b}.lon")
-    h = F.pow(F.sin(dlat / 2), 2) + F.cos(f"{a}.lat") * F.cos(f"{b}.lat") * F.pow(F.sin(dlon / 2), 2)
-    return F.round(2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(h), F.lit(1.0)))).cast("long")
-
-
 def _pairs_within(stations: DataFrame, reach: int) -> DataFrame:
-    """Givers and takers at most ``reach`` metres apart that may trade.
-
-    Positions are points in space, dealt to cubes with edges of that length:
-    the straight line is never longer than the way over the ground, so a
-    partner lies in the same cube or in one beside it.
-    """
-    at = [F.cos("lat") * F.cos("lon"), F.cos("lat") * F.sin("lon"), F.sin("lat")]
-    cube = F.array(*[F.floor(EARTH_RADIUS_M * axis / (reach + 1)) for axis in at])
-    steps = F.array(*[F.array(*[F.lit(s) for s in (x, y, z)]) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
-    beside = F.transform(steps, lambda step: F.zip_with(cube, step, lambda c, s: c + s))
-    givers = stations.where("give > 0").withColumn("cube", cube).alias("g")
-    takers = stations.where("take > 0").withColumn("cube", F.explode(beside)).alias("t")
+    """Givers and takers at most ``reach`` metres apart that may trade."""
+    givers = stations.where("give > 0").withColumn("cube", cube_of(reach)).alias("g")
+    takers = stations.where("take > 0").withColumn("cube", F.explode(cubes_beside(reach))).alias("t")
     pairs = givers.join(takers, (F.col("g.cube") == F.col("t.cube")) & (F.col("g.urgent") | F.col("t.urgent")))
     return pairs.select(
-        F.col("g.station_id").alias("from_station_id"), F.col("t.station_id").alias("to_station_id"), _metres("g", "t").alias("distance_m"), "g.give", "t.take"
+        F.col("g.station_id").alias("from_station_id"), F.col("t.station_id").alias("to_station_id"), metres_between("g", "t").alias("distance_m"), "g.give", "t.take"
     ).where(F.col("distance_m") <= reach)
 
 

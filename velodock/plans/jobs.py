@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velodock.config import PipelineConfig
+from velodock.functions.geo import station_places
 from velodock.operators import alerts as al
 from velodock.operators import audit as au
 from velodock.operators import forecast as fo
@@ -35,12 +36,14 @@ from velodock.operators import reliability as rl
 from velodock.operators import snapshots as sn
 from velodock.operators import staging as st
 from velodock.operators import stations as sa
+from velodock.operators import targets as ta
 from velodock.operators import velocity as ve
 from velodock.operators import zones as zo
 from velodock.operators.status import station_status as status_of
 from velodock.plans import ingest as ing
 from velodock.plans import marts as ma
 from velodock.workspace import new_run_dir
+from velodock.sources import drift as dr
 from velodock.sources import feeds as fe
 from velodock.sources import history as hi
 from velodock.sources import sinks as sk
@@ -354,6 +357,19 @@ def stock_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ou.stock_outages(oc.station_readings(_whole_history(spark, tables_dir)))
 
 
+def area_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ou.area_outages(oc.station_readings(_whole_history(spark, tables_dir)), station_places(snapshots(spark, tables_dir)))
+
+
+def missed_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    readings = oc.station_readings(_whole_history(spark, tables_dir))
+    return ou.missed_rides(readings, station_places(snapshots(spark, tables_dir)), build_config(spark))
+
+
+def overnight_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ta.overnight_targets(oc.station_readings(_whole_history(spark, tables_dir)), build_config(spark))
+
+
 def stock_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.stock_forecast(_whole_history(spark, tables_dir), build_config(spark))
 
@@ -532,6 +548,10 @@ def archive_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Feed documents and ingestion.
 
 
+def feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dr.feed_drift(landed(spark, tables_dir))
+
+
 def feed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fe.feed_catalog(landed(spark, tables_dir))
 
