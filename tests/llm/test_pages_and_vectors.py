@@ -6,8 +6,9 @@ import time
 
 import numpy as np
 
+from velodock.llm import nearest as index
 from velodock.llm.html_text import main_text, style_importance, text_blocks
-from velodock.llm.near_vectors import near_vector_groups, recall_of_links
+from velodock.llm.near_vectors import BLOCK, near_vector_groups, recall_of_links
 from velodock.llm.nearest import nearest
 
 VECTORS = "vec_id long, embedding array<float>, id string, vector int"
@@ -85,6 +86,21 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest(few, few, k=7).count() == 6 and nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_an_index_of_many_lists_finds_nearly_all(spark, monkeypatch):
+    monkeypatch.setattr(index, "LIST_VECTORS", 64)
+    monkeypatch.setattr(index, "PART_VECTORS", 50)
+    pick = np.random.default_rng(6)
+    x = pick.standard_normal((40, 16))[pick.integers(40, size=4000)] + 0.3 * pick.standard_normal((4000, 16))
+    # Lengths differ by a factor of two, so the longest vectors are near to many queries.
+    x = (x * pick.uniform(0.7, 1.4, (4000, 1))).astype(np.float32).astype(float)
+    table = spark.createDataFrame([(i, v.tolist(), "x", 0) for i, v in enumerate(x)], VECTORS)
+    found = {(r["query_id"], r["id"]) for r in nearest(table, table.where("vec_id % 20 = 0"), k=10).collect()}
+    scores = x[::20] @ x.T
+    scores[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    true = {(20 * i, int(j)) for i, row in enumerate(scores) for j in np.argsort(-row)[:10]}
+    assert len(found) == 2000 and len(found & true) >= 0.95 * len(true)
+
+
 def test_linked_vectors_match_brute_force(spark):
     rows, ids, x = vector_rows()
     table = spark.createDataFrame(rows, VECTORS)
@@ -117,6 +133,14 @@ def test_links_between_crowds_join_them(spark):
     assert len(found) == 40 and {(r["n_links"], r["component_id"]) for r in found} == {(39, 0)}
 
 
+def test_a_group_of_several_blocks_is_counted_whole(spark):
+    pick = np.random.default_rng(12)
+    centre = pick.standard_normal(64)
+    rows = [(i, (centre + 1e-3 * pick.standard_normal(64)).tolist(), "x", 0) for i in range(BLOCK + 200)]
+    found = near_vector_groups(spark.createDataFrame(rows, VECTORS)).collect()
+    assert len(found) == BLOCK + 200 and {(r["n_links"], r["component_id"]) for r in found} == {(BLOCK + 199, 0)}
+
+
 def test_single_pairs_are_found_from_few_partitions(spark):
     pick = np.random.default_rng(10)
     x, y = pick.standard_normal((2, 2000, 64))

@@ -167,16 +167,20 @@ def nearest(
             flat = pa.array([i for way in ways for i in way], pa.int64())
             yield pa.record_batch([flat, rows.column("id"), rows.column("vector")], names=["list", "id", "vector"])
 
-    def parted(df: DataFrame, name: str) -> DataFrame:
-        """Lists cut into parts by hash, so that a crowded list is spread over tasks."""
+    def parted(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Lists cut into parts by hash, and the number of parts of each list."""
         df = stored(df, name)
-        sizes = df.groupBy("list").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts"))
-        part = F.pmod(F.xxhash64("id"), F.col("parts"))
         # At most a sixteenth of the fitted vectors are lists, so their sizes fit every task.
-        return df.join(F.broadcast(sizes), "list").groupBy("list", part.alias(f"{name}_part")).agg(F.collect_list(F.struct("id", "vector")).alias(name))
+        sizes = F.broadcast(df.groupBy("list").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts")))
+        part = F.pmod(F.xxhash64("id"), F.col("parts"))
+        return df.join(sizes, "list").groupBy("list", part.alias(f"{name}_part")).agg(F.collect_list(F.struct("id", "vector")).alias(name)), sizes
 
     columns = "list long, id long, vector binary"
-    pairs = parted(held.mapInArrow(post, columns), "held").join(parted(asked.mapInArrow(route, columns), "asked"), "list")
+    lists_held, sizes = parted(held.mapInArrow(post, columns), "held")
+    lists_asked, _ = parted(asked.mapInArrow(route, columns), "asked")
+    # Queries go to every part of a list by itself, so that a crowded list is spread over tasks.
+    lists_asked = lists_asked.join(sizes, "list").select("list", "asked", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("held_part"))
+    pairs = lists_held.join(lists_asked, ["list", "held_part"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
