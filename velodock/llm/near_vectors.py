@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from velodock.functions.graph import component_labels
 from velodock.llm.tables import stored
-from velodock.llm.vectors import unpack_vectors, usable_vectors, vector_type
+from velodock.llm.vectors import sorted_once, unpack_vectors, usable_vectors, vector_type
 
 #: Vectors compared at once: in a starting partition, around a common neighbour, and of a linked group.
 START_GROUP, MEETING, BLOCK = 128, 48, 512
@@ -88,7 +88,7 @@ def _meet(groups: DataFrame, kind: type, keep: int, threshold: float) -> DataFra
 def _best_lists(found: DataFrame, keep: int, threshold: float) -> DataFrame:
     """(id, near, joined): the nearest ``keep`` links and ``keep`` others found, nearest first, and all ends joined."""
     each = F.transform(F.arrays_zip("ids", "cosines"), lambda x: F.struct((-F.round(x["cosines"], 12)).alias("far"), x["ids"].alias("id")))
-    near = F.array_sort(F.array_distinct(F.flatten(F.collect_list(each))))
+    near = sorted_once(F.flatten(F.collect_list(each)))
     lists = found.groupBy("id").agg(near.alias("near"), F.array_distinct(F.flatten(F.collect_list("joined"))).alias("joined"))
     links, others = F.filter("near", lambda x: x["far"] <= -threshold), F.filter("near", lambda x: x["far"] > -threshold)
     return lists.select("id", F.concat(F.slice(links, 1, keep), F.slice(others, 1, keep)).alias("near"), "joined")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velodock.llm.tables import stored
-from velodock.llm.vectors import unpack_vectors, usable_vectors, vector_type, vector_width
+from velodock.llm.vectors import sorted_once, unpack_vectors, usable_vectors, vector_type, vector_width
 
 #: Vectors that the centroids are fitted to at most, the ones with the smallest hashes.
 FIT_VECTORS = 20_000
@@ -191,6 +191,6 @@ def nearest(
 
     found = pairs.select("asked", "held").mapInArrow(compare, "query_id long, ids array<long>, scores array<double>")
     each = F.transform(F.arrays_zip("ids", "scores"), lambda x: F.struct((-x["scores"]).alias("less"), x["ids"].alias("id")))
-    merged = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(each)))), 1, k).alias("best"))
+    merged = found.groupBy("query_id").agg(F.slice(sorted_once(F.flatten(F.collect_list(each))), 1, k).alias("best"))
     ranked = merged.select("query_id", F.posexplode("best").alias("at", "b"))
     return ranked.select("query_id", (F.col("at") + 1).alias("rank"), F.col("b.id").alias("id"), (-F.col("b.less")).alias("score"))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,3 +48,14 @@ def usable_vectors(df: DataFrame, id_col: str, vector_col: str, width: int | Non
 def unpack_vectors(rows: list[bytes], kind: type) -> np.ndarray:
     """Packed vectors as the rows of a matrix in double precision."""
     return np.frombuffer(b"".join(rows), kind).reshape(len(rows), -1).astype(np.float64)
+
+
+def sorted_once(entries: Column) -> Column:
+    """The entries of an array in ascending order, equal ones once.
+
+    Equal entries are neighbours after sorting; ``array_distinct`` would compare
+    every two structs.
+    """
+    # The array of one array gives the sorted entries a name, so that they are sorted once.
+    each = F.transform(F.array(F.sort_array(entries)), lambda ordered: F.filter(ordered, lambda x, i: (i == 0) | (x != F.get(ordered, i - 1))))
+    return each[0]
