@@ -134,6 +134,15 @@ def _band(contexts: np.ndarray) -> np.ndarray:
     return np.where(contexts > 0, np.floor(np.log2(np.maximum(contexts, 1))) + 1, 0).astype(int)
 
 
+def _pair_share(pairs: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Share of a context's uses that its pair holds.
+
+    Pairs are counted under shortened hashes.  In a large corpus two pairs can
+    share one, and would then seem more frequent than their contexts.
+    """
+    return np.minimum(pairs, contexts) / np.maximum(contexts, 1)
+
+
 def learn_weights(bands: np.ndarray, pair: np.ndarray, single: np.ndarray, flat: float, n: np.ndarray, rounds: int = 60) -> np.ndarray:
     """Mixture weights of each band by expectation-maximisation on held-out events counted in ``n``."""
     weights = np.tile([0.4, 0.5, 0.1], (65, 1))
@@ -181,7 +190,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             words, pairs = b.counted(row["replies"])
             words, pairs = words - b.own_words, pairs - b.own_pairs
             contexts = words[b.before]
-            pair = pairs[b.pair] / np.maximum(contexts, 1)
+            pair = _pair_share(pairs[b.pair], contexts)
             single = words[b.tokens] / most
             steps = [np.where(p > 0, np.round(-4 * np.log2(np.maximum(p, 1e-70))), 999).astype(np.int64) for p in (pair, single)]
             cells, n = np.unique((_band(contexts) * 1000 + steps[0]) * 1000 + steps[1], return_counts=True)
@@ -198,7 +207,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             words, pairs = b.counted(row["replies"])
             contexts, seen = words[b.before], words[b.tokens]
             w = weights[_band(contexts)]
-            chance = w[:, 0] * pairs[b.pair] / np.maximum(contexts, 1) + w[:, 1] * seen / most + w[:, 2] * flat
+            chance = w[:, 0] * _pair_share(pairs[b.pair], contexts) + w[:, 1] * seen / most + w[:, 2] * flat
             base = np.log10((seen + 0.1) / (tokens + 0.1 * (vocabulary + 1)))
             firsts = np.cumsum(b.lengths) - b.lengths
             sums = [np.add.reduceat(x, firsts) for x in ((seen > 0).astype(np.int64), base, np.log10(chance))]
