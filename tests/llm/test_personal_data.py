@@ -7,6 +7,7 @@ import re
 import time
 
 from velodock.llm.pii import base_spans, candidates
+from velodock.llm.queries import personal_spans
 
 PATTERNS = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -47,3 +48,11 @@ def test_long_runs_take_seconds():
     assert len(candidates("call 555-123-4567, " * 100_000)) == 100_000
     assert not candidates("+1" + " (" * 500_000) and not candidates("@" + "a" * 1_000_000) and not candidates("a." * 500_000)
     assert time.monotonic() - started < 60
+
+
+def test_spans_are_counted_by_their_own_kind(spark, tmp_path):
+    # Made-up addresses and numbers.
+    text = "a@b.co c@d.org e@f.net 10.0.0.1 10.0.0.2, 4111 1111 1111 1111, +1 555 123 4567"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [tuple(row)[:5] for row in rows] == [(1, 3, 2, 1, 1), (2, 0, 0, 0, 0)]

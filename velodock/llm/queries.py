@@ -39,8 +39,10 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the base spans, and all spans."""
     found = pii.personal_data(read_table(spark, tables_dir, "documents"))
     base = F.filter("spans", lambda s: s["base"])
+    base_kinds = F.transform(base, lambda s: s["kind"])
+    # Without the kind's number, only the spans of other kinds are left.
     counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["base"] & (s["kind"] == k))).cast("long").alias(f"n_{kind}")
+        (F.size(base) - F.size(F.array_remove(base_kinds, k))).cast("long").alias(f"n_{kind}")
         for k, kind in enumerate(pii.KINDS[:4])
     ]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(_span_list(base), 256).alias("base_sha256"), _span_list(F.col("spans")).alias("spans"))
