@@ -114,3 +114,11 @@ def test_station_without_information_fails_the_row_contract(spark):
     reasons = {r["station_id"]: r["failed_columns"] for r in rejected_snapshots(enriched).collect()}
     assert "name" in reasons["1"] and "num_bikes_available" in reasons["2"]
     assert enriched.filter(F.col("name").isNull()).count() == 2
+
+
+def test_export_gathers_the_rows_of_a_poll(spark):
+    path = f"{_dir()}/export"
+    rows = [snapshot(station_id=str(s), ingested_at_utc=FEED_TIME + timedelta(minutes=15 * p)) for p in range(4) for s in range(40)]
+    sk.export_snapshots(snapshots_df(spark, rows).repartition(8), path)
+    # Each task holds a range of polls, so only polls at its ends are in two files.
+    assert len(spark.read.parquet(path).inputFiles()) <= 4 + spark.sparkContext.defaultParallelism - 1

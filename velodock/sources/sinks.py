@@ -48,10 +48,15 @@ def export_snapshots(df: DataFrame, path: str) -> DataFrame:
     back gives that poll's rows with the 21 snapshot columns.  Exporting a
     poll again replaces its folder and leaves other polls alone.  Returns one
     row per poll: time, stamp and row count.
+
+    Rows are dealt out by poll and station first: stored files are small for
+    their rows, and a task that sorted all rows of one would need far more
+    memory than the file has bytes, and add a file to every poll's folder.
     """
     stamped = df.select(*SNAPSHOT_COLUMNS).withColumn("stamp", utc_stamp(TS))
     (
-        stamped.sortWithinPartitions("stamp", "station_id")
+        stamped.repartitionByRange("stamp", "station_id")
+        .sortWithinPartitions("stamp", "station_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("stamp")
