@@ -6,8 +6,12 @@ import tempfile
 from datetime import timedelta, timezone
 
 from tests.rows import FEED_TIME, snapshot, snapshots_df
+from velodock.config import PipelineConfig
 from velodock.operators.outages import stock_outages
+from velodock.operators.staging import staged_snapshots
 from velodock.operators.stations import station_history
+from velodock.operators.velocity import station_velocity
+from velodock.operators.zones import zoned_history, zoned_stations
 from velodock.plans.ingest import repair_history
 
 VERSIONS = "station_id string, name string, short_name string, lat double, lon double, capacity long, fetched_at_utc timestamp"
@@ -64,3 +68,16 @@ def test_repair_fills_gaps_counts_repeats_once_and_is_stable(spark):
     assert set(reasons) == {"unknown", "a"} and "num_bikes_available" in reasons["a"]
     again = repair_history(spark.read.parquet(f"{root}/history"), versions, f"{root}/again", f"{root}/none")
     assert sorted(map(str, again.collect())) == sorted(map(str, repaired.collect()))
+
+
+def test_history_reports_need_few_columns(spark):
+    # Two rows of one poll have equal counts and lie in different zones; the name decides which one has the velocity.
+    polls = [[("b", 19.41, -99.17, 9)], [("b", 19.41, -99.17, 5), ("a", 19.43, -99.20, 5)], [("a", 19.43, -99.20, 2)]]
+    rows = [snapshot(name=n, lat=lat, lon=lon, num_bikes_available=b, ingested_at_utc=_at(10 * i)) for i, poll in enumerate(polls) for n, lat, lon, b in poll]
+    rows += [snapshot(station_id="2", num_bikes_available=b, ingested_at_utc=_at(10 * i)) for i, b in enumerate((8, 3, 3))]
+    cfg = PipelineConfig(lookback_days=None)
+    staged = staged_snapshots(snapshots_df(spark, rows), cfg)
+    zoned = zoned_history(staged, cfg)
+    assert zoned.count() == 7 and "ingested_at_cdmx" in zoned.columns
+    whole = zoned_stations(station_velocity(staged, cfg), cfg).select(*[c for c in zoned.columns if c not in ("name", "short_name", "dock_pct", "is_stale_reading")])
+    assert sorted(map(str, zoned.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
