@@ -10,7 +10,7 @@ from velodock.config import PipelineConfig
 from velodock.operators.outages import stock_outages
 from velodock.operators.staging import staged_snapshots
 from velodock.operators.stations import station_history
-from velodock.operators.velocity import station_velocity
+from velodock.operators.velocity import FLOW_COLUMNS, station_flow_history, station_velocity
 from velodock.operators.zones import zoned_history, zoned_stations
 from velodock.plans.ingest import repair_history
 
@@ -81,3 +81,5 @@ def test_history_reports_need_few_columns(spark):
     assert zoned.count() == 7 and "ingested_at_cdmx" in zoned.columns
     whole = zoned_stations(station_velocity(staged, cfg), cfg).select(*[c for c in zoned.columns if c not in ("name", "short_name", "dock_pct", "is_stale_reading")])
     assert sorted(map(str, zoned.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+    flow = [station_flow_history(station_velocity(df, cfg)).collect() for df in (staged, staged.select(*FLOW_COLUMNS))]
+    assert sorted(flow[0]) == sorted(flow[1])
