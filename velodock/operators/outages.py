@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from velodock.config import PipelineConfig
 from velodock.functions import local_hour, whole_minutes_between
 from velodock.functions.geo import neighbours
 from velodock.functions.graph import component_labels
+from velodock.functions.nearby import in_space, linked_groups, near_rows
 from velodock.operators.velocity import BIKES, DOCKS, TS
 from velodock.workspace import write_once
 
@@ -59,6 +62,19 @@ def stock_outages(readings: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     return found.drop("spell").withColumn("duration_minutes", length)
 
 
+def _touching_in_hour(reach: int):
+    """Names each outage reading of one type and hour after a spell (``head``) that its own is connected with."""
+
+    def heads(rows: pd.DataFrame) -> pd.DataFrame:
+        spell, names = pd.factorize(rows["name"])
+        at, poll = rows[["x", "y", "z"]].to_numpy(), pd.factorize(rows["poll"])[0]
+        a, b = (np.concatenate(ends) for ends in zip(*near_rows(at, at, (poll, poll), reach, every_cube=True)))
+        head = linked_groups(len(names), spell[a], spell[b])[spell]
+        return rows.drop(columns=["x", "y", "z"]).assign(head=np.asarray(names)[head])
+
+    return heads
+
+
 def area_outages(readings: DataFrame, places: DataFrame, reach: int = 300, max_gap_minutes: int = 30) -> DataFrame:
     """Outages that spread over neighbouring stations, where riders cannot walk to the next one.
 
@@ -67,15 +83,22 @@ def area_outages(readings: DataFrame, places: DataFrame, reach: int = 300, max_g
     spells connected by touching; a spell that touches no other is in none.
     ``peak_stations`` is the most stations out at once, first at ``peak_at_utc``.
     Stations without a row in ``places`` take no part.
+
+    Spells are connected within each hour first, without listing the touching
+    pairs, whose number grows with the square of the stations in an area.  The
+    groups of different hours are then linked by the spells that they share.
     """
     by_spell = Window.partitionBy("station_id", "outage_type", "spell")
     name = F.concat_ws("|", "station_id", "outage_type", "spell")
-    out = outage_readings(readings, max_gap_minutes).withColumns({"name": name, "starts": F.min(TS).over(by_spell)})
-    out = write_once(out.select("name", "station_id", "outage_type", TS, "starts"), "outage-readings")
-    near = out.join(neighbours(places, reach), "station_id").select(F.col("name").alias("a"), F.col("near_id").alias("station_id"), "outage_type", TS)
-    touching = near.join(out, ["station_id", "outage_type", TS]).select("a", F.col("name").alias("b"))
-    areas = component_labels(touching).select(F.col("node").alias("name"), F.col("label").alias("area"))
-    members = out.join(areas, "name")
+    out = outage_readings(readings, max_gap_minutes).withColumns({"name": name, "starts": F.unix_micros(F.min(TS).over(by_spell))})
+    out = out.join(places, "station_id").select("name", "station_id", "outage_type", F.unix_micros(TS).alias("poll"), "starts", *in_space("lat", "lon"))
+    hour = F.floor(F.col("poll") / 3_600_000_000)
+    kept = "name string, station_id string, outage_type string, poll long, starts long, head string"
+    out = write_once(out.groupBy("outage_type", hour.alias("hour")).applyInPandas(_touching_in_hour(reach), kept), "outage-readings")
+    out = out.select("name", "station_id", "outage_type", "head", F.timestamp_micros("poll").alias(TS), F.timestamp_micros("starts").alias("starts"))
+    heads = out.groupBy("name").agg(F.array_sort(F.collect_set("head")).alias("heads")).where(F.size("heads") > 1)
+    areas = component_labels(heads.select(F.col("heads")[0].alias("a"), F.explode("heads").alias("b")))
+    members = out.join(areas.withColumnRenamed("node", "head"), "head", "left").withColumn("area", F.coalesce("label", "head"))
     polls = members.groupBy("area", TS).agg(F.count(F.lit(1)).alias("stations"))
     peaks = polls.groupBy("area").agg(
         F.max("stations").alias("peak_stations"), F.max_by(TS, F.struct("stations", -F.unix_micros(TS))).alias("peak_at_utc")
@@ -88,7 +111,7 @@ def area_outages(readings: DataFrame, places: DataFrame, reach: int = 300, max_g
         F.array_sort(F.collect_set("station_id")).alias("station_ids"),
         F.count(F.lit(1)).alias("spells"),
     )
-    return found.join(peaks, "area").drop("area")
+    return found.where("spells > 1").join(peaks, "area").drop("area")
 
 
 def missed_rides(readings: DataFrame, places: DataFrame, cfg: PipelineConfig | None = None, reach: int = 300) -> DataFrame:
