@@ -34,3 +34,10 @@ def test_links_grow_with_the_stations_of_an_area_not_with_their_pairs():
         at, poll = _places(rng, size, 600), np.zeros(size)
         links.append(sum(len(a) for a, _ in near_rows(at, at, (poll, poll), 300, every_cube=True)))
     assert links[1] < 5 * links[0] < 5 * 1000 * 30
+
+
+def test_a_seeker_gets_one_near_row_however_many_there_are():
+    rng = np.random.default_rng(7)
+    at, poll = _places(rng, 3000, 200), np.zeros(3000)
+    found = np.concatenate([a for a, _ in near_rows(at[:500], at[500:], (poll[:500], poll[500:]), 300, every_cube=False)])
+    assert sorted(found) == list(range(500))

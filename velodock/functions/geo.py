@@ -1,4 +1,4 @@
-"""Distances between stations, and the neighbours that lie within reach."""
+"""Positions of stations, and the distances between them."""
 
 from __future__ import annotations
 
@@ -38,12 +38,3 @@ def station_places(snapshots: DataFrame) -> DataFrame:
     """(station_id, lat, lon) in degrees: each station's greatest latitude and longitude, if they are on the globe."""
     places = snapshots.groupBy("station_id").agg(F.max("lat").alias("lat"), F.max("lon").alias("lon"))
     return places.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
-
-
-def neighbours(places: DataFrame, reach: int) -> DataFrame:
-    """(station_id, near_id): each station with every other one at most ``reach`` metres away."""
-    places = places.select("station_id", F.radians("lat").alias("lat"), F.radians("lon").alias("lon"))
-    a = places.withColumn("cube", cube_of(reach)).alias("a")
-    b = places.withColumn("cube", F.explode(cubes_beside(reach))).alias("b")
-    pairs = a.join(b, (F.col("a.cube") == F.col("b.cube")) & (F.col("a.station_id") != F.col("b.station_id")))
-    return pairs.where(metres_between("a", "b") <= reach).select("a.station_id", F.col("b.station_id").alias("near_id"))

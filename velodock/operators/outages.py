@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from velodock.config import PipelineConfig
 from velodock.functions import local_hour, whole_minutes_between
-from velodock.functions.geo import neighbours
 from velodock.functions.graph import component_labels
 from velodock.functions.nearby import in_space, linked_groups, near_rows
 from velodock.operators.velocity import BIKES, DOCKS, TS
@@ -114,6 +113,19 @@ def area_outages(readings: DataFrame, places: DataFrame, reach: int = 300, max_g
     return found.where("spells > 1").join(peaks, "area").drop("area")
 
 
+def _served(reach: int):
+    """Of one poll, the stations without bikes (those with a ``station_id``) that have one with bikes within reach."""
+
+    def near(rows: pd.DataFrame) -> pd.DataFrame:
+        empty = rows["station_id"].notna().to_numpy()
+        at = rows[["x", "y", "z"]].to_numpy()
+        same = np.zeros(len(rows))
+        found = [a for a, _ in near_rows(at[empty], at[~empty], (same[empty], same[~empty]), reach, every_cube=False)]
+        return rows.loc[empty, ["station_id", "poll"]].iloc[np.concatenate(found)]
+
+    return near
+
+
 def missed_rides(readings: DataFrame, places: DataFrame, cfg: PipelineConfig | None = None, reach: int = 300) -> DataFrame:
     """Rides probably missed in each spell without bikes, and how many a station in walking distance could have served.
 
@@ -136,9 +148,10 @@ def missed_rides(readings: DataFrame, places: DataFrame, cfg: PipelineConfig | N
     always = hourly.groupBy("station_id").agg((F.sum("rides") / F.sum("minutes")).alias("usual"))
     hourly = hourly.select("station_id", "hour", (F.col("rides") / F.col("minutes")).alias("hourly"))
     empty = write_once(outage_readings(readings.withColumn(DOCKS, F.lit(None).cast("long")), gap).drop("outage_type"), "empty-readings")
-    # One row for each reading without bikes that had a neighbour with some.
-    served = empty.select("station_id", TS).join(neighbours(places, reach), "station_id").select(F.col("station_id").alias("of"), F.col("near_id").alias("station_id"), TS)
-    served = served.join(readings.where(F.col(BIKES) > 0), ["station_id", TS]).select(F.col("of").alias("station_id"), TS, F.lit(True).alias("served")).distinct()
+    without = F.when(F.col(BIKES) <= 0, F.col("station_id")).alias("station_id")
+    placed = readings.where(F.col(BIKES).isNotNull()).join(places, "station_id").select(without, F.unix_micros(TS).alias("poll"), *in_space("lat", "lon"))
+    served = placed.groupBy("poll").applyInPandas(_served(reach), "station_id string, poll long")
+    served = served.select("station_id", F.timestamp_micros("poll").alias(TS), F.lit(True).alias("served"))
     missed = F.coalesce("hourly", "usual", F.lit(0.0)) * F.coalesce(minutes, F.lit(0.0))
     each = empty.withColumn("hour", hour).join(hourly, ["station_id", "hour"], "left").join(always, "station_id", "left").join(served, ["station_id", TS], "left")
     return (
