@@ -9,10 +9,11 @@ from tests.rows import FEED_TIME, snapshot, snapshots_df
 from velodock.config import PipelineConfig
 from velodock.operators.outages import stock_outages
 from velodock.operators.staging import staged_snapshots
-from velodock.operators.stations import station_history
+from velodock.operators.stations import fill_station_information, station_history
 from velodock.operators.velocity import FLOW_COLUMNS, station_flow_history, station_velocity
 from velodock.operators.zones import zoned_history, zoned_stations
 from velodock.plans.ingest import repair_history
+from velodock.sources.sinks import new_history
 
 VERSIONS = "station_id string, name string, short_name string, lat double, lon double, capacity long, fetched_at_utc timestamp"
 
@@ -70,6 +71,16 @@ def test_repair_fills_gaps_counts_repeats_once_and_is_stable(spark):
     assert sorted(map(str, again.collect())) == sorted(map(str, repaired.collect()))
 
 
+def test_complete_rows_are_not_moved_to_be_repaired(spark, capsys):
+    versions = spark.createDataFrame([("a", "old", "1", 1.0, 2.0, 10, _at(-10))], VERSIONS)
+    rows = snapshots_df(spark, [snapshot(station_id="a"), snapshot(station_id="a"), snapshot(station_id="a", name=None)])
+    fill_station_information(rows, versions).explain()
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "Exchange" not in plan[: plan.index("Union")]
+    path = tempfile.mkdtemp(prefix="velodock-repair-") + "/history"
+    assert new_history(rows, path) == 2 and spark.read.parquet(path).count() == 2
+
+
 def test_history_reports_need_few_columns(spark):
     # Two rows of one poll have equal counts and lie in different zones; the name decides which one has the velocity.
     polls = [[("b", 19.41, -99.17, 9)], [("b", 19.41, -99.17, 5), ("a", 19.43, -99.20, 5)], [("a", 19.43, -99.20, 2)]]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,10 +71,11 @@ def _known_by_day(polls: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def fill_station_information(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
-    """Fill missing station information of history rows; rows that end up equal count once.
+    """Fill missing station information of history rows.
 
     Each NULL takes the value of the latest fetch up to the poll that has one,
-    else of the earliest later fetch.  Values already present stay.
+    else of the earliest later fetch.  Values already present stay, and only
+    rows that lack some are joined to the fetches.
     """
 
     def filled(c: str):
@@ -80,6 +84,7 @@ def fill_station_information(snapshots: DataFrame, versions: DataFrame) -> DataF
         return F.coalesce(F.col(c), latest, F.get(f"_{c}", F.lit(0))["value"])
 
     rows = snapshots.select(*SNAPSHOT_COLUMNS)
-    lacking = rows.where(F.exists(F.array(*[F.col(c).isNull() for c in DESCRIBED_BY]), lambda missing: missing))
-    joined = rows.withColumn("day", utc_day("ingested_at_utc")).join(_known_by_day(lacking, versions), ["station_id", "day"], "left")
-    return joined.select(*[filled(c).alias(c) if c in DESCRIBED_BY else F.col(c) for c in SNAPSHOT_COLUMNS]).distinct()
+    lacks = reduce(or_, [F.col(c).isNull() for c in DESCRIBED_BY])
+    lacking = rows.where(lacks)
+    joined = lacking.withColumn("day", utc_day("ingested_at_utc")).join(_known_by_day(lacking, versions), ["station_id", "day"], "left")
+    return rows.where(~lacks).union(joined.select(*[filled(c).alias(c) if c in DESCRIBED_BY else F.col(c) for c in SNAPSHOT_COLUMNS]))

@@ -10,8 +10,9 @@
 * ``repair_history`` fills missing station information of a history, drops
   repeated rows and quarantines what stays invalid.
 
-The checked rows are written once to the shared scratch folder; every output
-of a run reads them from there, so documents are parsed and joined once.
+The checked rows of documents are written once to the shared scratch folder;
+every output of a run reads them from there, so documents are parsed and joined
+once.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from velodock.operators.snapshots import (
 from velodock.operators.stations import fill_station_information
 from velodock.schemas import SNAPSHOT_COLUMNS
 from velodock.sources.feeds import enriched_snapshots, missing_feed_columns
-from velodock.sources.sinks import append_snapshots, export_snapshots, read_archive
+from velodock.sources.history import read_snapshots
+from velodock.sources.sinks import append_snapshots, export_snapshots, new_history, read_archive
 from velodock.workspace import write_once
 
 TS = "ingested_at_utc"
@@ -136,14 +138,13 @@ def local_extract_run(landed: DataFrame, out_dir: str, k: int = 5, threshold: fl
 
 
 def repair_history(history: DataFrame, versions: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
-    """Write the repaired history to ``history_path`` by UTC day; return its rows.
+    """Write the repaired history to ``history_path``, a new folder, by UTC day; return its rows.
 
     Missing station information is filled in first, then repeated rows count
     once, and rows that stay invalid go to ``quarantine_path`` with reasons.
     Repairing the result again changes nothing.
     """
-    checked = write_once(fill_station_information(history, versions).withColumn("_valid", is_valid_row()), "repaired-rows")
-    valid = checked.filter("_valid").select(*SNAPSHOT_COLUMNS)
-    append_snapshots(valid, history_path)
-    _quarantine_rows(checked.filter("NOT _valid").select(*SNAPSHOT_COLUMNS), quarantine_path)
-    return valid
+    filled = fill_station_information(history, versions)
+    written = new_history(filled.where(is_valid_row()), history_path)
+    _quarantine_rows(filled.where(~is_valid_row()).distinct(), quarantine_path)
+    return read_snapshots(history.sparkSession, history_path).select(*SNAPSHOT_COLUMNS) if written else filled.limit(0)

@@ -28,16 +28,29 @@ def append_snapshots(df: DataFrame, path: str, dry_run: bool = False) -> int:
     station within each day.  A dry run only counts; an empty batch writes
     no files.  Appending twice appends twice.
     """
+    return df.count() if dry_run else _write_days(df, path, "append")
+
+
+def new_history(df: DataFrame, path: str) -> int:
+    """Write snapshot rows as a new history, laid out like an appended one; return the row count.
+
+    Rows equal in all columns are written once.  They are found among the rows
+    that are dealt out for writing anyway, so each row moves a single time.
+    There must be nothing at ``path`` yet.
+    """
+    return _write_days(df, path, "error", once=True)
+
+
+def _write_days(df: DataFrame, path: str, mode: str, once: bool = False) -> int:
     batch = df.select(*SNAPSHOT_COLUMNS)
-    if dry_run:
-        return batch.count()
     if batch.isEmpty():
         return 0
-    seen = Observation("append")
+    seen = Observation("history")
     order = [DAY_PARTITION, "station_id", TS]
     # The time splits a station that holds much of a day over several files.
-    out = batch.withColumn(DAY_PARTITION, utc_day(TS)).repartitionByRange(*order).sortWithinPartitions(*order)
-    out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(DAY_PARTITION).parquet(path)
+    dealt = batch.withColumn(DAY_PARTITION, utc_day(TS)).repartitionByRange(*order)
+    out = (dealt.distinct() if once else dealt).sortWithinPartitions(*order)
+    out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).partitionBy(DAY_PARTITION).parquet(path)
     return int(seen.get["rows"])
 
 
