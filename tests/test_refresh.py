@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 
 from tests.rows import snapshot, snapshots_df
 from velodock.config import PipelineConfig
+from velodock.plans import refresh
 from velodock.plans.marts import MART_TABLES, mart_build
 from velodock.plans.refresh import refresh_tables
 
@@ -19,7 +20,9 @@ def _files(path):
     return {os.path.join(folder, f) for folder, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
 
 
-def test_refresh_equals_a_rebuild_and_leaves_other_days_alone(spark):
+def test_refresh_equals_a_rebuild_and_leaves_other_days_alone(spark, monkeypatch):
+    computed, velocity = [], refresh.station_velocity
+    monkeypatch.setattr(refresh, "station_velocity", lambda staged, cfg: computed.append(staged.count()) or velocity(staged, cfg))
     rng = random.Random(4)
     # Polls every hour of two days; the late ones are the last of 21 March and one of the next evening.
     times = [AS_OF - timedelta(hours=h, minutes=1) for h in range(47)]
@@ -34,6 +37,8 @@ def test_refresh_equals_a_rebuild_and_leaves_other_days_alone(spark):
     mart_build(spark, snapshots_df(spark, [r for r in rows if r[at] not in late_times]), f"{root}/kept", cfg)
     before = _files(f"{root}/kept")
     changes = {(r["table_name"], r["day"].day): (r["rows_before"], r["rows_after"]) for r in refresh_tables(spark, whole, late, f"{root}/kept", cfg).collect()}
+    # Of each of the six stations: two late polls, the poll before and the poll after each.
+    assert computed == [6 * 2 * 3]
     mart_build(spark, whole, f"{root}/new", cfg)
     for name in MART_TABLES:
         kept, new = (spark.read.parquet(f"{root}/{run}/{name}") for run in ("kept", "new"))

@@ -36,29 +36,57 @@ def _contents(df: DataFrame, day: str, columns: list[str], rows: str) -> DataFra
     return df.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias(rows), hashes)
 
 
-def _replace_days(name: str, new: DataFrame, out_dir: str, days: list[date] | None = None) -> list[tuple]:
-    """Write the days of a stored table whose rows differ from ``new``; return them with their row counts.
+def _differing(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days whose rows differ, with the number of rows before and after, from the ``_contents`` of both."""
+    differs = ~F.col("rows_before_hash").eqNullSafe(F.col("rows_after_hash")) | ~F.col("rows_before").eqNullSafe(F.col("rows_after"))
+    return before.join(after, "day", "full").where(differs).select("day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_before", "rows_after")])
+
+
+def _write_days(rows: DataFrame, path: str, day: str, cluster: tuple[str, ...]) -> None:
+    """Replace the days of a stored table that ``rows`` has; ``rows`` may be read from the table itself."""
+    laid = rows.sortWithinPartitions(day, *cluster)
+    laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+
+
+def _at(df: DataFrame, polls: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` at the given polls of stations, or with ``left_anti`` all others."""
+    keys = polls.select(F.col("station_id").alias("_station"), F.col(TS).alias("_poll"))
+    return df.join(keys, F.col("station_id").eqNullSafe(F.col("_station")) & F.col(TS).eqNullSafe(F.col("_poll")), how)
+
 
-    ``days`` are the days that ``new`` covers, by default all.
+def _replace_polls(name: str, new: DataFrame, polls: DataFrame, out_dir: str) -> list[tuple]:
+    """Make the rows of a stored table at ``polls`` equal to ``new``; return the days that differed with their row counts.
+
+    The other rows of such a day are copied as they are.
     """
+    path, days = f"{out_dir}/{name}", _days(polls)
+    stored = _of_days(new.sparkSession.read.parquet(path), days).select(*new.columns, DAY_PARTITION)
+    fresh = new.withColumn(DAY_PARTITION, utc_day(TS))
+    before, after = (_contents(df, DAY_PARTITION, new.columns, rows) for df, rows in ((_at(stored, polls), "rows_before"), (fresh, "rows_after")))
+    held = stored.groupBy(F.col(DAY_PARTITION).alias("day")).agg(F.count(F.lit(1)).alias("held"))
+    held_before = F.coalesce("held", F.lit(0))
+    changed = _differing(before, after).join(held, "day", "left").select("day", held_before, held_before - F.col("rows_before") + F.col("rows_after")).collect()
+    if changed:
+        rows = _at(stored, polls, "left_anti").unionByName(fresh)
+        _write_days(rows.where(F.col(DAY_PARTITION).isin([row[0] for row in changed])), path, DAY_PARTITION, MART_LAYOUT[name][1])
+    return [(name, *row) for row in changed]
+
+
+def _replace_days(name: str, new: DataFrame, out_dir: str) -> list[tuple]:
+    """Write the days of a stored table whose rows differ from ``new``, the whole table; return them with their row counts."""
     part, cluster = MART_LAYOUT[name]
-    day, path, spark = part or DAY_PARTITION, f"{out_dir}/{name}", new.sparkSession
+    day, path = part or DAY_PARTITION, f"{out_dir}/{name}"
     fresh = write_once(new if part else new.withColumn(day, utc_day(TS)), name)
-    stored = spark.read.parquet(path)
-    if days is not None:
-        stored = stored.where(F.col(day).isin(days)) if days else stored.limit(0)
+    stored = new.sparkSession.read.parquet(path)
     before, after = (_contents(df, day, new.columns, rows) for df, rows in ((stored, "rows_before"), (fresh, "rows_after")))
-    both = before.join(after, "day", "full")
-    differs = ~F.col("rows_before_hash").eqNullSafe(F.col("rows_after_hash")) | ~F.col("rows_before").eqNullSafe(F.col("rows_after"))
-    changed = both.where(differs).select("day", F.coalesce("rows_before", F.lit(0)), F.coalesce("rows_after", F.lit(0))).collect()
+    changed = _differing(before, after).collect()
     if not changed:
         return []
-    if days is None and (not all(row[2] for row in changed) or stored.isEmpty()):
+    if not all(row[2] for row in changed) or stored.isEmpty():
         # A day that lost all its rows goes only with the table.
         replace_table(fresh.select(*new.columns), path, part, cluster)
     else:
-        rows = fresh.where(F.col(day).isin([row[0] for row in changed])).sortWithinPartitions(day, *cluster)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+        _write_days(fresh.where(F.col(day).isin([row[0] for row in changed])), path, day, cluster)
     return [(name, *row) for row in changed]
 
 
@@ -67,37 +95,35 @@ def refresh_tables(spark: SparkSession, snapshots: DataFrame, late: DataFrame, o
 
     ``late`` holds the rows appended since; ``snapshots`` is the whole history
     with them, and ``cfg`` that of the build.  Station rows are computed anew
-    for the days of late polls and for the days of the polls that follow them,
-    whose velocities start from late ones.  The small tables are computed from
-    the stored station rows and compared day by day, since a late poll can also
-    change a day-ago comparison or the best-covered hour.  Only days whose rows
-    differ are written; they are returned with their row counts.
+    for the late polls and for the poll of a station that follows them, whose
+    velocity starts from a late one; other station rows stay as stored.  The
+    small tables are computed from the stored station rows and compared day by
+    day, since a late poll can also change a day-ago comparison or the
+    best-covered hour.  Only days whose rows differ are written; they are
+    returned with their row counts.
     """
 
-    def stored(name: str, like: DataFrame | None = None) -> DataFrame:
-        table = spark.read.parquet(f"{out_dir}/{name}")
-        return table.select(*like.columns) if like else table
+    def stored(name: str, like: DataFrame) -> DataFrame:
+        return spark.read.parquet(f"{out_dir}/{name}").select(*like.columns)
 
     late_polls = write_once(staged_snapshots(late, cfg).select("station_id", TS).distinct(), "late-polls")
-    days = _days(late_polls)
-    staged = staged_snapshots(_of_days(snapshots, days), cfg)
-    changes = _replace_days("staged_snapshots", staged, out_dir, days)
+    staged = write_once(_at(staged_snapshots(_of_days(snapshots, _days(late_polls)), cfg), late_polls), "late-rows")
+    changes = _replace_polls("staged_snapshots", staged, late_polls, out_dir)
 
-    kept = stored("staged_snapshots")
+    kept = stored("staged_snapshots", staged)
     by_time = Window.partitionBy("station_id").orderBy(TS)
-    polls = kept.select("station_id", TS).distinct().join(late_polls.withColumn("late", F.lit(True)), ["station_id", TS], "left")
-    days = _days(polls.withColumn("after_late", F.lag("late").over(by_time)).where("late OR after_late"))
-    recent = kept.where(F.col(DAY_PARTITION) >= F.lit(days[0])) if days else kept.limit(0)
-    earlier = kept.where(F.col(DAY_PARTITION) < F.lit(days[0])) if days else kept.limit(0)
-    # The poll before the first of these days is where its velocities start.
-    last_before = earlier.groupBy("station_id").agg(F.max(TS).alias(TS))
-    needed = recent.unionByName(earlier.join(last_before, ["station_id", TS], "left_semi")).select(*staged.columns)
-    velocity = station_velocity(needed, cfg)
-    changes += _replace_days("station_velocity", _of_days(velocity, days), out_dir, days)
-    zoned = zoned_stations(_of_days(stored("station_velocity"), days).select(*velocity.columns), cfg)
-    changes += _replace_days("zoned_stations", zoned, out_dir, days)
-
-    tables = marts_from_zoned(snapshots, stored("staged_snapshots", staged), stored("station_velocity", velocity), stored("zoned_stations", zoned), cfg)
+    polls = kept.select("station_id", TS).distinct()
+    marked = _at(polls, late_polls).withColumn("late", F.lit(True)).unionByName(_at(polls, late_polls, "left_anti").withColumn("late", F.lit(False)))
+    marked = marked.withColumn("moved", F.col("late") | F.lag("late", 1, False).over(by_time))
+    # The poll before a moved one is where its velocity starts.
+    needed = write_once(marked.withColumn("next_moved", F.lead("moved", 1, False).over(by_time)).where("moved OR next_moved"), "needed-polls")
+    moved = needed.where("moved")
+    velocity = write_once(_at(station_velocity(_at(kept, needed), cfg), moved), "moved-rows")
+    changes += _replace_polls("station_velocity", velocity, moved, out_dir)
+    zoned = zoned_stations(velocity, cfg)
+    changes += _replace_polls("zoned_stations", zoned, moved, out_dir)
+
+    tables = marts_from_zoned(snapshots, kept, stored("station_velocity", velocity), stored("zoned_stations", zoned), cfg)
     for name in tables.keys() - {"staged_snapshots", "station_velocity", "zoned_stations"}:
         changes += _replace_days(name, tables[name], out_dir)
     return spark.createDataFrame(changes, CHANGES)
