@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velodock.llm.tables import BLOCK_BATCH_BYTES, stored
+from velodock.llm.tables import row_batches, stored
 from velodock.llm.words import LOWER, mix, packed, rows_of, text_pieces, unpacked, word_hashes, word_spans
 
 BLOCK_BYTES = 2 << 20
@@ -35,26 +36,57 @@ _KEEP = np.uint64((1 << 40) - 1)
 _BLOCK = "tuning boolean, ids array<string>, lengths binary, trained binary, words binary, tokens binary"
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, and each text's number of them."""
+    tokens, lengths = [], []
+    for _, _, data, offsets in text_pieces(texts):
+        starts, ends, firsts = word_spans(data, offsets)
+        lengths.append(np.diff(firsts) + 1)
+        tokens.append(np.full(int(lengths[-1].sum()), _END, np.uint64))
+        inner = np.ones(len(tokens[-1]), bool)
+        inner[np.cumsum(lengths[-1]) - 1] = False
+        tokens[-1][inner] = word_hashes(LOWER[data], starts, ends)
+    return np.concatenate(tokens), np.concatenate(lengths)
+
+
+def _block(docs: pa.RecordBatch, tuning: bool) -> pa.RecordBatch:
+    """One block: distinct word hashes, and each token's number among them."""
+    tokens, lengths = _tokens(docs.column("text"))
+    words, numbers = np.unique(tokens, return_inverse=True)
+    trained = docs.column("fold").to_numpy(zero_copy_only=False) != HELD_OUT
+    ids = pa.array([docs.column("id").to_pylist()], pa.list_(pa.string()))
+    row = [packed(lengths.astype(np.uint32)), packed(trained), words.tobytes(), packed(numbers.astype(np.uint32))]
+    return pa.record_batch([pa.array([tuning]), ids, *(pa.array([v]) for v in row)], names=["tuning", "ids", "lengths", "trained", "words", "tokens"])
+
+
+def _pieces(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The documents of some batches, cut where a block is full."""
+    if not held:
+        return []
+    docs = pa.concat_batches(held)
+    return [docs.slice(first, end - first) for first, end, *_ in text_pieces(docs.column("text"), BLOCK_BYTES)]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents as blocks: distinct word hashes, and each token's number among them."""
+    """Documents as blocks, those of the tuning fold apart.
+
+    A block fills over as many batches as it takes, so batches can be small.
+    """
+    waiting: dict[bool, list[pa.RecordBatch]] = {True: [], False: []}
     for batch in batches:
-        fold = batch.column("fold").to_numpy(zero_copy_only=False)
-        for chosen in (True, False):
-            rows = np.flatnonzero((fold == TUNING) == chosen)
-            part = batch.take(pa.array(rows))
-            for first, end, data, offsets in text_pieces(part.column("text"), BLOCK_BYTES):
-                starts, ends, firsts = word_spans(data, offsets)
-                hashes = word_hashes(LOWER[data], starts, ends)
-                lengths = np.diff(firsts) + 1
-                tokens = np.full(int(lengths.sum()), _END, np.uint64)
-                inner = np.ones(len(tokens), bool)
-                inner[np.cumsum(lengths) - 1] = False
-                tokens[inner] = hashes
-                words, numbers = np.unique(tokens, return_inverse=True)
-                ids = part.column("id")[first:end]
-                trained = fold[rows[first:end]] != HELD_OUT
-                row = [chosen, ids.to_pylist(), packed(lengths.astype(np.uint32)), packed(trained), words.tobytes(), packed(numbers.astype(np.uint32))]
-                yield pa.record_batch([pa.array([v]) if not isinstance(v, list) else pa.array([v], pa.list_(pa.string())) for v in row], names=["tuning", "ids", "lengths", "trained", "words", "tokens"])
+        tunes = pc.equal(batch.column("fold"), TUNING)
+        for tuning, held in waiting.items():
+            held.append(batch.filter(tunes if tuning else pc.invert(tunes)))
+            if sum(part.column("text").nbytes for part in held) > BLOCK_BYTES:
+                pieces = _pieces(held)
+                # The last of several pieces may have room for texts of the next batch.
+                full = pieces[:-1] or pieces
+                for docs in full:
+                    yield _block(docs, tuning)
+                held[:] = pieces[len(full) :]
+    for tuning, held in waiting.items():
+        for docs in _pieces(held):
+            yield _block(docs, tuning)
 
 
 class _Block:
@@ -170,7 +202,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     fold = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 10, F.lit(2)).cast("int")
     read = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), fold.alias("fold"))
-    blocks = stored(read.mapInArrow(_blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id()), "token-blocks", BLOCK_BATCH_BYTES)
+    blocks = stored(read.mapInArrow(_blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id()), "token-blocks")
     size = blocks.agg(F.sum(F.length("tokens"))).first()[0] or 0
     counters = max(8, -(-size // (2 * COUNTER_TOKENS)))
     answers = _questions(blocks, counters).groupBy("counter").applyInArrow(_count, "counter long, block long, word_counts binary, pair_counts binary, vocabulary long, tokens long")
@@ -196,7 +228,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             cells, n = np.unique((_band(contexts) * 1000 + steps[0]) * 1000 + steps[1], return_counts=True)
             yield pa.record_batch([pa.array(cells), pa.array(n)], names=["cell", "n"])
 
-    tuned = answered(blocks.where("tuning")).mapInArrow(events, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    tuned = answered(blocks.where("tuning")).mapInArrow(events, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    with row_batches(docs.sparkSession):
+        tuned = tuned.toPandas()
     cells = tuned["cell"].to_numpy(np.int64)
     pair, single = (np.where(step == 999, 0.0, 2.0 ** (-step / 4)) for step in (cells // 1000 % 1000, cells % 1000))
     weights = learn_weights(cells // 1_000_000, pair, single, flat, tuned["n"].to_numpy(float))
@@ -215,4 +249,4 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.record_batch(columns, names=["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     scored = answered(blocks).mapInArrow(score, "id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
-    return scored.withColumn("id", F.col("id").cast(docs.schema[id_col].dataType))
+    return stored(scored, "document-scores").withColumn("id", F.col("id").cast(docs.schema[id_col].dataType))
